@@ -25,11 +25,34 @@ def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigg
     return reader.parquet(table_path(root, name).rsplit("/", 1)[0])
 
 
-def stage_topic_slices(messages: DataFrame, path: str, slices: int) -> None:
-    """Write a landed topic as ``slices`` files, each a contiguous range of (partition, offset)."""
-    (messages.repartitionByRange(slices, "kafka_partition", "kafka_offset")
-     .sortWithinPartitions("kafka_partition", "kafka_offset")
-     .write.mode("overwrite").parquet(path))
+def topic_slices(messages: DataFrame, slices: int, time: str = "broker_ts") -> DataFrame:
+    """Add ``slice`` 0…slices−1: equal ranges of broker time, in arrival order.
+
+    Rows landed twice at one position share their broker time, so they always
+    fall in the same slice, as a Kafka consumer reads each position in exactly
+    one micro-batch.
+    """
+    bounds = messages.agg(F.min(F.unix_micros(time)).alias("lo"), F.max(F.unix_micros(time)).alias("hi")).first()
+    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
+    width = max(1, (hi - lo) // slices + 1)
+    return messages.withColumn("slice", F.floor((F.unix_micros(time) - F.lit(lo)) / F.lit(width)).cast("int"))
+
+
+def stage_topic_slices(messages: DataFrame, path: str, slices: int, start: int = 0, stop: int | None = None,
+                       files_per_slice: int = 1) -> None:
+    """Append slices [start, stop) of a landed topic to ``path``, ``files_per_slice`` files each, in order.
+
+    Files are hash-partitioned by position, so every copy of a position lands in
+    one file and therefore in one micro-batch.  With ``maxFilesPerTrigger`` equal
+    to ``files_per_slice`` each slice becomes one micro-batch; appending later
+    slices while a stream is stopped stands in for new topic data.
+    """
+    sliced = topic_slices(messages, slices)
+    for i in range(start, slices if stop is None else stop):
+        (sliced.filter(F.col("slice") == i).drop("slice")
+         .repartition(files_per_slice, "kafka_partition", "kafka_offset")
+         .sortWithinPartitions("kafka_partition", "kafka_offset")
+         .write.mode("append").parquet(path))
 
 
 def slice_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
