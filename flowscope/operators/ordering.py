@@ -49,12 +49,13 @@ def running_before(df: DataFrame, part: Sequence[str], block: Column | str, orde
                    out: str, how: str = "max") -> DataFrame:
     """Aggregate of ``value`` over rows of the same ``part`` with a strictly smaller ``order``.
 
-    ``how`` is ``max`` or ``sum``.  NULL values are ignored; the result is NULL
-    (for max) or 0 (for sum) when no earlier row has a value.
+    ``order`` must be unique within ``part`` (aggregate to one row per order value
+    first).  ``how`` is ``max`` or ``sum``.  NULL values are ignored; the result
+    is NULL (for max) or 0 (for sum) when no earlier row has a value.
     """
     agg = {"max": F.max, "sum": F.sum}[how]
     d = df.withColumn("_blk", _block_col(block))
-    inside = Window.partitionBy(*part, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in", agg(value).over(inside))
     blocks = d.groupBy(*part, "_blk").agg(agg(value).alias("_b"))
     earlier = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
