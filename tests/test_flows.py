@@ -21,7 +21,7 @@ EXACT = [
     ("attack_hours_report", flows.attack_hours_report, flows.ATTACK_HOURS_REPORT_SQL),
     ("attack_mix_by_hour", flows.attack_mix_by_hour, flows.ATTACK_MIX_BY_HOUR_SQL),
     ("narrowest_feature_types", flows.narrowest_feature_types, flows.NARROWEST_FEATURE_TYPES_SQL),
-    ("head_per_capture", flows.head_per_capture, None),
+    ("head_per_capture", flows.head_per_capture, flows.HEAD_PER_CAPTURE_SQL),
 ]
 
 
