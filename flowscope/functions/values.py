@@ -11,10 +11,6 @@ from flowscope.schema import FEATURES
 
 INF = float("inf")
 
-# Decimal numbers as written in capture files: optional sign, digits with an
-# optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,17 +52,18 @@ def feature_array(names: Sequence[str] = FEATURES, transform=None) -> Column:
     return F.array(*cols)
 
 
+# A CSV number cell: a decimal number or one of the words for ±infinity and NaN.
+NUMBER_CELL_PATTERN = (r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+                       r"|Infinity|inf|-Infinity|-inf|NaN|nan)$")
+
+
 def parse_number(text: Column | str) -> Column:
     """Parse one CSV field to a double.
 
     ``Infinity``/``inf`` give +∞, ``-Infinity``/``-inf`` give −∞, ``NaN``/``nan``
     give NaN, a decimal number gives its double and anything else (empty or
-    unparsable) gives NULL.  The field is trimmed first.
+    unparsable) gives NULL.  The field is trimmed first.  One pattern test and
+    one cast per cell keep 76 parsed cells small enough for generated code.
     """
     t = F.trim(_col(text))
-    return (
-        F.when(t.isin("Infinity", "inf"), F.lit(INF))
-        .when(t.isin("-Infinity", "-inf"), F.lit(-INF))
-        .when(t.isin("NaN", "nan"), F.lit(float("nan")))
-        .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    )
+    return F.when(t.rlike(NUMBER_CELL_PATTERN), t.try_cast("double"))

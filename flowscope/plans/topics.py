@@ -26,8 +26,8 @@ def decode_flow_messages(spark: SparkSession, root: str) -> DataFrame:
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Positions whose payload cannot be decoded, with the reason and the value as text."""
     d = msg.decode_columns("value")
-    text = F.make_valid_utf8(msg.value_text("value"))
-    return messages.select("kafka_partition", "kafka_offset", "broker_ts", d["corrupt"].alias("_corrupt"),
+    text = F.make_valid_utf8(F.col("_text"))
+    return msg.parse_values(messages).select("kafka_partition", "kafka_offset", "broker_ts", d["corrupt"].alias("_corrupt"),
                            d["reason"].alias("reason"), text.alias("value_text")).filter("_corrupt").drop("_corrupt")
 
 
@@ -83,7 +83,7 @@ def missing_feature_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per canonical feature: decodable messages (JSON objects) and how many lack that exact key."""
     m = msg.distinct_positions(flow_messages(spark, root))
     d = msg.decode_columns("value")
-    objs = m.select(d["keys"].alias("keys")).filter(d["is_object"])
+    objs = msg.parse_values(m).select(d["keys"].alias("keys"), d["is_object"].alias("_object")).filter("_object")
     aggs = [F.count(F.lit(1)).alias("_messages")]
     aggs += [F.count_if(~F.array_contains("keys", n)).alias(f"_m{i}") for i, n in enumerate(CANONICAL_FEATURES)]
     one = objs.agg(*aggs)

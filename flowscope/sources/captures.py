@@ -123,7 +123,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def field(i: int) -> Column:
         return F.get(F.col("fields"), F.col("slots")[i] - 1)
 
-    features = F.array(*[parse_number(field(i)) for i in range(len(CANONICAL_FEATURES))])
+    # The 76 cells are gathered into one array and parsed by one lambda, so the
+    # generated code holds the parser once rather than 76 times.
+    cells = F.array(*[field(i) for i in range(len(CANONICAL_FEATURES))])
+    features = F.transform(cells, parse_number)
     label = F.trim(field(len(CANONICAL_FEATURES)))
     label = F.when(label != F.lit(""), label)
     return c.select(F.col("capture_file").alias("source_file"), "line_no", features.alias("features"),

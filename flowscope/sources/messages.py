@@ -47,19 +47,33 @@ def object_keys(text: Column) -> Column:
     return F.map_keys(F.from_json(text, KEY_MAP, JSON_OPTIONS))
 
 
-def decode_columns(value: Column | str = "value") -> dict[str, Column]:
-    """Expressions for decoding a flow payload.
+def parse_values(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add the two JSON parses of ``value`` as columns ``_text``, ``_keys`` and ``_parsed``.
+
+    Parsing happens once per row in this projection; :func:`decode_columns`
+    then reads the parsed columns instead of re-parsing for every feature.
+    """
+    text = value_text(value)
+    return (messages.withColumn("_text", text)
+            .withColumn("_keys", object_keys(F.col("_text")))
+            .withColumn("_parsed", F.from_json(F.col("_text"), FLOW_STRUCT, JSON_OPTIONS)))
+
+
+PARSED_COLUMNS = ("_text", "_keys", "_parsed")
+
+
+def decode_columns(value: str = "value") -> dict[str, Column]:
+    """Expressions over a :func:`parse_values` result for decoding a flow payload.
 
     Returns ``features`` (76 doubles in model order, all NULL unless the value is
-    an object), ``is_object``, ``corrupt`` and ``reason`` (``not_object`` or
-    ``bad_value``; NULL when not corrupt).  A NULL value is not corrupt.
+    an object), ``is_object``, ``corrupt``, ``reason`` (``not_object`` or
+    ``bad_value``; NULL when not corrupt) and ``keys``.  A NULL value is not corrupt.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = value_text(v)
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    keys = object_keys(text)
+    v = F.col(value)
+    valid = F.coalesce(F.is_valid_utf8(F.col("_text")), F.lit(False))
+    keys = F.col("_keys")
+    parsed = F.col("_parsed")
     is_object = v.isNotNull() & valid & keys.isNotNull()
-    parsed = F.from_json(text, FLOW_STRUCT, JSON_OPTIONS)
     bad_value = is_object & parsed[CORRUPT_FIELD].isNotNull()
     not_object = v.isNotNull() & ~is_object
     features = F.when(is_object, F.array(*[parsed[n] for n in CANONICAL_FEATURES])).otherwise(
@@ -78,8 +92,8 @@ def decode_flow_messages(messages: DataFrame, keep: Sequence[str] = ("kafka_part
                          ) -> DataFrame:
     """Landed flow messages → (position columns, corrupt, reason, features) per row."""
     d = decode_columns("value")
-    return messages.select(*keep, d["corrupt"].alias("corrupt"), d["reason"].alias("reason"),
-                           d["features"].alias("features"))
+    return parse_values(messages).select(*keep, d["corrupt"].alias("corrupt"), d["reason"].alias("reason"),
+                                         d["features"].alias("features"))
 
 
 def require_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``; staging, models and streaming checkpoints
-    live below it so that they survive the loss of any executor.
+    Read from the session (``spark.checkpoint.dir``); staging, models and
+    streaming checkpoints live below it so that they survive the loss of any
+    executor.  Only a local-mode session without one gets a new folder of its
+    own; on a cluster the setting is required.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a shared folder")
+        d = tempfile.mkdtemp(prefix="flowscope-")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d.rstrip("/")
 
 

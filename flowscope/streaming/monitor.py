@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from flowscope.functions import floor_time, zero_if_not_finite
 from flowscope.operators.metrics import METRIC_INPUTS, finalize_metrics, traffic_metrics
 from flowscope.schema import FEATURES, METRICS
-from flowscope.sources.messages import decode_columns, distinct_positions, require_features
+from flowscope.sources.messages import decode_columns, distinct_positions, parse_values, require_features
 
 POSITION = ("kafka_partition", "kafka_offset")
 
@@ -78,9 +78,9 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet"
 def decoded_flows(batch: DataFrame) -> DataFrame:
     """One row per position: broker time, corrupt flag, reason, value text and 76 zero-filled features."""
     d = decode_columns("value")
-    return distinct_positions(batch, ("topic", *POSITION)).select(
+    return parse_values(distinct_positions(batch, ("topic", *POSITION))).select(
         *POSITION, "broker_ts", d["corrupt"].alias("corrupt"), d["reason"].alias("reason"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
+        F.make_valid_utf8(F.col("_text")).alias("value_text"),
         F.transform(d["features"], zero_if_not_finite).alias("features"))
 
 
