@@ -108,7 +108,7 @@ def union_flow_sources(spark: SparkSession, root: str) -> DataFrame:
     return fr.unionByName(parsed)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check statements
 
 def _aliases_values() -> str:
     entries = dict(HEADER_ALIASES)

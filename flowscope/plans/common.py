@@ -1,4 +1,4 @@
-"""Pieces shared by the job definitions and their reference SQL."""
+"""Pieces shared by the job definitions and their DuckDB check statements."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def sql_array(template: str = "{c}") -> str:
     return "[" + ", ".join(template.format(c=c) for c in FEATURES) + "]"
 
 
-# DuckDB expressions mirroring the column functions, for the reference SQL.
+# DuckDB expressions mirroring the column functions, for the check statements.
 SQL_BENIGN = "lower(trim({x})) = 'benign'"
 SQL_TARGET = "CASE WHEN lower(trim({x})) = 'benign' THEN 0.0 ELSE 1.0 END"
 SQL_NORMALIZED = "CASE WHEN lower(trim({x})) = 'benign' THEN 'Benign' ELSE trim({x}) END"

@@ -18,6 +18,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[x[0] for x in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, which, name, job, sql):
+def test_matches_duckdb_statement(spark, which, name, job, sql):
     root = data_root(which)
     assert_same_rows(job(spark, root), sql, root)

@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, which, name, job, sql):
+def test_matches_duckdb_statement(spark, which, name, job, sql):
     root = data_root(which)
     ordered = name.endswith("_series")
     assert_same_rows(job(spark, root), sql, root, ordered=ordered)

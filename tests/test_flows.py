@@ -27,7 +27,7 @@ EXACT = [
 
 @pytest.mark.parametrize("name,job,sql", [e for e in EXACT if e[2] is not None], ids=[e[0] for e in EXACT if e[2]])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, which, name, job, sql):
+def test_matches_duckdb_statement(spark, which, name, job, sql):
     from tests.conftest import data_root
     root = data_root(which)
     assert_same_rows(job(spark, root), sql, root)
