@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions import is_finite, normalized_label
@@ -42,20 +42,17 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def infinity_profile(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """±Infinity cells per feature that has any: column_name, pos_inf, neg_inf, total_inf."""
-    aggs = []
-    for c in cols:
-        aggs.append(F.count_if(F.col(c) == F.lit(INF)).alias(c + "__pos"))
-        aggs.append(F.count_if(F.col(c) == F.lit(-INF)).alias(c + "__neg"))
-    counts = df.agg(*aggs)
-    total = sum((F.col(c + "__pos") + F.col(c + "__neg") for c in cols), F.lit(0))
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c + "__pos").alias("pos_inf"), F.col(c + "__neg").alias("neg_inf"))
-        for c in cols
-    ])
-    return (counts.select(F.explode(entries).alias("e"), total.cast("long").alias("total_inf"))
-            .select("e.column_name", "e.pos_inf", "e.neg_inf", "total_inf")
-            .filter((F.col("pos_inf") + F.col("neg_inf")) > 0))
+    """±Infinity cells per feature that has any: column_name, pos_inf, neg_inf, total_inf.
+
+    Only infinite cells are unpivoted and counted, so the shuffle carries one
+    small row per feature and partition.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_x")) for c in cols])
+    inf = (df.select(F.inline(cells)).filter(F.abs("_x") == F.lit(INF))
+           .groupBy("column_name").agg(F.count_if(F.col("_x") > 0).alias("pos_inf"),
+                                       F.count_if(F.col("_x") < 0).alias("neg_inf")))
+    total = F.sum(F.col("pos_inf") + F.col("neg_inf")).over(Window.partitionBy()).cast("long")
+    return inf.select("column_name", "pos_inf", "neg_inf", total.alias("total_inf"))
 
 
 def class_distribution(df: DataFrame, by: Sequence[str] = ("capture_file",), label: str = LABEL) -> DataFrame:
@@ -124,36 +121,38 @@ INT_TYPES = (
 )
 
 
-def narrowest_types(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Per column: min and max over finite values and the narrowest type that holds them.
+def narrowest_types(df: DataFrame, cols: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
+    """Per column (and ``by`` group): min and max over finite values and the narrowest type that holds them.
 
     A column whose present values are all finite and whole gets the first of
     TINYINT, SMALLINT, INT, BIGINT that holds its range; any NaN, infinite or
-    fractional value, or no value at all, keeps it DOUBLE.  One aggregation pass.
+    fractional value, or no value at all, keeps it DOUBLE.
+
+    Columns are unpivoted to (position, value) cells and aggregated by position:
+    five small aggregates keep generated code compact, and the map-side partial
+    aggregation reduces each partition to one row per column before the shuffle.
     """
-    aggs = []
-    for c in cols:
-        x = F.col(c)
-        fin = is_finite(x)
-        aggs += [
-            F.min(F.when(fin, x)).alias(c + "__min"),
-            F.max(F.when(fin, x)).alias(c + "__max"),
-            F.count(x).alias(c + "__n"),
-            F.count_if(x.isNotNull() & ~fin).alias(c + "__bad"),
-            F.count_if(fin & (x != F.floor(x))).alias(c + "__frac"),
-        ]
-    stats = df.agg(*aggs)
-    entries = []
-    for c in cols:
-        lo, hi = F.col(c + "__min"), F.col(c + "__max")
-        whole = (F.col(c + "__n") > 0) & (F.col(c + "__bad") == 0) & (F.col(c + "__frac") == 0)
-        t = F.when(~whole, F.lit("DOUBLE"))
-        for name, mn, mx in INT_TYPES:
-            t = t.when((lo >= F.lit(float(mn))) & (hi <= F.lit(float(mx))), F.lit(name))
-        t = t.when((lo >= F.lit(-(2.0**63))) & (hi < F.lit(2.0**63)), F.lit("BIGINT")).otherwise(F.lit("DOUBLE"))
-        entries.append(F.struct(F.lit(c).alias("feature"), lo.alias("min_value"), hi.alias("max_value"),
-                                t.alias("narrow_type")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    cells = F.array(*[F.struct(F.lit(i).alias("_pos"), F.col(c).cast("double").alias("_x"))
+                      for i, c in enumerate(cols)])
+    long = df.select(*by, F.inline(cells))
+    x = F.col("_x")
+    fin = is_finite(x)
+    stats = long.groupBy(*by, "_pos").agg(
+        F.min(F.when(fin, x)).alias("min_value"),
+        F.max(F.when(fin, x)).alias("max_value"),
+        F.count(x).alias("_n"),
+        F.count_if(x.isNotNull() & ~fin).alias("_bad"),
+        F.count_if(fin & (x != F.floor(x))).alias("_frac"),
+    )
+    lo, hi = F.col("min_value"), F.col("max_value")
+    whole = (F.col("_n") > 0) & (F.col("_bad") == 0) & (F.col("_frac") == 0)
+    t = F.when(~whole, F.lit("DOUBLE"))
+    for name, mn, mx in INT_TYPES:
+        t = t.when((lo >= F.lit(float(mn))) & (hi <= F.lit(float(mx))), F.lit(name))
+    t = t.when((lo >= F.lit(-(2.0**63))) & (hi < F.lit(2.0**63)), F.lit("BIGINT")).otherwise(F.lit("DOUBLE"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return stats.select(*by, F.get(names, F.col("_pos")).alias("feature"), "min_value", "max_value",
+                        t.alias("narrow_type"))
 
 
 SPARK_TYPES = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "BIGINT": "bigint", "DOUBLE": "double"}
