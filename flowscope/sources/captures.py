@@ -97,6 +97,23 @@ def file_layouts(lines: DataFrame) -> DataFrame:
                          F.array(*[F.col("_slots")[F.lit(t)] for t in TARGETS]).alias("slots"))
 
 
+# Layouts up to this many bytes are broadcast to the line scan; larger ones are shuffle-joined,
+# where adaptive execution splits the partition of a file holding very many lines.
+LAYOUT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def with_layout(data: DataFrame, layout: DataFrame, limit: int = LAYOUT_BROADCAST_BYTES) -> DataFrame:
+    """Join data lines to their file layout, broadcasting the layout only when measured small.
+
+    The layout has one row per file; its size is measured (header text plus the
+    slot array) in one small aggregation before deciding.
+    """
+    size = layout.agg(F.coalesce(F.sum(F.length("header") + F.lit(4 * len(TARGETS) + 64)), F.lit(0))
+                      .alias("bytes")).first()["bytes"]
+    side = F.broadcast(layout) if size <= limit else layout
+    return data.join(side, "capture_file", "inner")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with its file layout, fields and whether it is an accepted data line.
 
@@ -105,7 +122,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     layout = file_layouts(lines)
     data = lines.filter(F.col("line_no") != 1).select(
         "capture_file", "line_no", _strip_line_end(F.col("line")).alias("text"))
-    data = data.join(layout, "capture_file", "inner")
+    data = with_layout(data, layout)
     fields = F.split("text", ",", -1)
     accepted = ((F.trim("text") != F.lit("")) & (F.col("text") != F.col("header"))
                 & (F.size(fields) == F.col("n_fields")))
