@@ -54,7 +54,7 @@ def class_positions(df: DataFrame, label: str = "target", seed: int = 42, key: s
     d = df.withColumn("_u", u)
     ranked = rank_in_blocks(d, [label], F.floor(F.col("_u") * F.lit(HASH_BUCKETS)), [F.col("_u"), F.col(key)], out)
     # One row per class: a classification target has few classes, so this side is broadcast.
-    sizes = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))
+    sizes = d.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))
     return ranked.join(F.broadcast(sizes), label, "left").drop("_u")
 
 

@@ -66,32 +66,39 @@ def clean_capture_files(spark: SparkSession, root: str, out: str | None = None)
 
 
 def cleaning_step_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per capture file: row and column counts after every cleaning step."""
+    """Per capture file: row and column counts after every cleaning step.
+
+    One pass over the lines: each line is classified and parsed once, lines are
+    grouped by (file, step reached, clean row) so that copies collapse, and a
+    second aggregation counts per file.
+    """
     lines = capture_lines(spark, root)
-    classified = captures.classify_lines(lines)
-    per_file_lines = lines.groupBy("capture_file").agg(F.count(F.lit(1)).alias("lines"))
-    accepted = classified.groupBy("capture_file").agg(F.count_if("accepted").alias("data_rows"))
-    parsed = captures.parse_lines(lines)
-    complete = F.lit(True)
+    parsed = captures.parse_classified(captures.classify_lines(lines))
+    complete = F.col("accepted")
     for i in range(len(FEATURES)):
         complete = complete & is_finite(F.col("features")[i])
-    complete_rows = (parsed.filter(complete & F.col("label").isNotNull())
-                     .groupBy(F.col("source_file").alias("capture_file"))
-                     .agg(F.count(F.lit(1)).alias("complete_rows")))
-    distinct_rows = (clean_rows(parsed).groupBy("capture_file")
-                     .agg(F.count(F.lit(1)).alias("distinct_rows")))
+    complete = complete & F.col("label").isNotNull()
+    steps = parsed.select(
+        F.col("source_file").alias("capture_file"), "accepted", complete.alias("complete"),
+        F.when(complete, F.col("features")).alias("features"),
+        F.when(complete, normalized_label("label")).alias("label"))
+    classes = steps.groupBy("capture_file", "accepted", "complete", "features", "label").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_file = classes.groupBy("capture_file").agg(
+        F.sum("n").alias("other_lines"),
+        F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("data_rows"),
+        F.sum(F.when(F.col("complete"), F.col("n")).otherwise(0)).alias("complete_rows"),
+        F.count_if("complete").alias("distinct_rows"))
     layout = captures.file_layouts(lines).select("capture_file", F.col("n_fields").alias("columns_in"))
-    out = (per_file_lines.join(layout, "capture_file", "left")
-           .join(accepted, "capture_file", "left")
-           .join(complete_rows, "capture_file", "left")
-           .join(distinct_rows, "capture_file", "left"))
+    out = layout.join(per_file, "capture_file", "left")
     zero = F.lit(0).cast("long")
-    data_rows = F.coalesce("data_rows", zero)
+    data_rows = F.coalesce(F.col("data_rows"), zero).cast("long")
+    other = F.coalesce(F.col("other_lines"), zero).cast("long")
     return out.select(
-        "capture_file", "lines", data_rows.alias("data_rows"),
-        (F.col("lines") - 1 - data_rows).alias("rejected"),
-        F.coalesce("complete_rows", zero).alias("complete_rows"),
-        F.coalesce("distinct_rows", zero).alias("distinct_rows"),
+        "capture_file", (other + 1).alias("lines"), data_rows.alias("data_rows"),
+        (other - data_rows).alias("rejected"),
+        F.coalesce(F.col("complete_rows"), zero).cast("long").alias("complete_rows"),
+        F.coalesce(F.col("distinct_rows"), zero).cast("long").alias("distinct_rows"),
         F.col("columns_in").cast("int").alias("columns_in"),
         F.lit(CLEAN_COLUMNS).cast("int").alias("columns_out"),
     )

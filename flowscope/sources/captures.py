@@ -135,8 +135,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Fields are trimmed; numbers parse as in :func:`flowscope.functions.parse_number`;
     the label is the trimmed text, NULL if empty.
     """
-    c = classify_lines(lines).filter("accepted")
+    return parse_classified(classify_lines(lines).filter("accepted")).drop("accepted")
 
+
+def parse_classified(c: DataFrame) -> DataFrame:
+    """Parse classified lines (keeping the ``accepted`` flag); see :func:`parse_lines`."""
     def field(i: int) -> Column:
         return F.get(F.col("fields"), F.col("slots")[i] - 1)
 
@@ -147,4 +150,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     label = F.trim(field(len(CANONICAL_FEATURES)))
     label = F.when(label != F.lit(""), label)
     return c.select(F.col("capture_file").alias("source_file"), "line_no", features.alias("features"),
-                    label.alias("label"))
+                    label.alias("label"), "accepted")
