@@ -36,9 +36,8 @@ def source_file_name(path) -> F.Column:
 def clean_rows(parsed: DataFrame) -> DataFrame:
     """Parsed rows → clean rows: benign label unified, non-finite or unlabeled rows dropped,
     copies within a file removed.  Columns: capture_file, features, label."""
-    complete = F.lit(True)
-    for i in range(len(FEATURES)):
-        complete = complete & is_finite(F.col("features")[i])
+    # One array predicate: a filter pushed below the parse repeats the parse once per reference.
+    complete = F.forall("features", is_finite)
     rows = parsed.select(F.col("source_file").alias("capture_file"), "features",
                          normalized_label("label").alias("label"))
     rows = rows.filter(complete & F.col("label").isNotNull())
@@ -74,14 +73,11 @@ def cleaning_step_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = capture_lines(spark, root)
     parsed = captures.parse_classified(captures.classify_lines(lines))
-    complete = F.col("accepted")
-    for i in range(len(FEATURES)):
-        complete = complete & is_finite(F.col("features")[i])
-    complete = complete & F.col("label").isNotNull()
-    steps = parsed.select(
-        F.col("source_file").alias("capture_file"), "accepted", complete.alias("complete"),
-        F.when(complete, F.col("features")).alias("features"),
-        F.when(complete, normalized_label("label")).alias("label"))
+    complete = F.col("accepted") & F.forall("features", is_finite) & F.col("label").isNotNull()
+    steps = parsed.withColumn("_complete", complete).select(
+        F.col("source_file").alias("capture_file"), "accepted", F.col("_complete").alias("complete"),
+        F.when(F.col("_complete"), F.col("features")).alias("features"),
+        F.when(F.col("_complete"), normalized_label("label")).alias("label"))
     classes = steps.groupBy("capture_file", "accepted", "complete", "features", "label").agg(
         F.count(F.lit(1)).alias("n"))
     per_file = classes.groupBy("capture_file").agg(

@@ -120,13 +120,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A line is rejected when blank, equal to the header or of another field count.
     """
     layout = file_layouts(lines)
+    # Split before the join, so that predicates pushed into the join read the split
+    # fields instead of splitting the line again for every cell they touch.
+    text = _strip_line_end(F.col("line"))
     data = lines.filter(F.col("line_no") != 1).select(
-        "capture_file", "line_no", _strip_line_end(F.col("line")).alias("text"))
+        "capture_file", "line_no", text.alias("text"), F.split(text, ",", -1).alias("fields"))
     data = with_layout(data, layout)
-    fields = F.split("text", ",", -1)
     accepted = ((F.trim("text") != F.lit("")) & (F.col("text") != F.col("header"))
-                & (F.size(fields) == F.col("n_fields")))
-    return data.select("capture_file", "line_no", fields.alias("fields"), "slots", accepted.alias("accepted"))
+                & (F.size("fields") == F.col("n_fields")))
+    return data.select("capture_file", "line_no", "fields", "slots", accepted.alias("accepted"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
