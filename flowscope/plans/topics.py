@@ -98,14 +98,30 @@ def encode_flows(df) -> F.Column:
     return F.to_json(F.struct(*[F.col(f).alias(c) for f, c in zip(FEATURES, CANONICAL_FEATURES)]))
 
 
-def replay_flows_to_topic(spark: SparkSession, root: str, n: int = REPLAY_ROWS_PER_FILE) -> DataFrame:
+def replay_messages(flow_records: DataFrame, n: int = REPLAY_ROWS_PER_FILE) -> DataFrame:
     """The first ``n`` rows of each capture file in export order as label-free JSON flow messages."""
-    fr = read_table(spark, root, "flow_records").select("capture_file", "flow_id", *FEATURES)
+    fr = flow_records.select("capture_file", "flow_id", *FEATURES)
     head = sampling.head_per_group(fr, n, ["capture_file"], "flow_id", "position")
     return head.select("capture_file", "flow_id", F.col("position").cast("int").alias("position"),
                        encode_flows(head).alias("value"))
 
 
+def replay_flows_to_topic(spark: SparkSession, root: str, n: int = REPLAY_ROWS_PER_FILE,
+                          out: str | None = None, kafka_options: dict | None = None) -> DataFrame:
+    """Replay captured flows: publish the first ``n`` rows of each file as JSON messages.
+
+    Messages go to the flow topic when Kafka options are given, otherwise to a
+    file sink (a new folder below the shared checkpoint folder by default) in one
+    write, so the sink is flushed once at the end.  Returns the published rows.
+    """
+    messages = replay_messages(read_table(spark, root, "flow_records"), n)
+    path = out or fresh_path(spark, "replay")
+    messages.write.mode("overwrite").parquet(path)
+    published = spark.read.parquet(path)
+    publish_flows(published, path + "_values", kafka_options)
+    return published
+
+
 def publish_flows(messages: DataFrame, path: str | None = None, kafka_options: dict | None = None) -> None:
     """Publish message values to the flow topic (Kafka options given) or to text files at ``path``.
 
