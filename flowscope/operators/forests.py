@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators.scaling import STANDARDIZED_PREFIX, Stats, standardize_sql
 from flowscope.schema import FEATURES
+from flowscope.sources.tables import shared_dir
 
 # The served model's forest: Gini impurity, 32 bins, bootstrap, automatic feature subsets.
 COMPACT_FOREST = dict(numTrees=20, maxDepth=8, impurity="gini", maxBins=32, featureSubsetStrategy="auto",
@@ -28,6 +29,9 @@ COMPACT_FOREST = dict(numTrees=20, maxDepth=8, impurity="gini", maxBins=32, feat
 # 10 rows to split a node has no MLlib parameter; minInstancesPerNode bounds leaf size instead.
 BALANCED_FOREST = dict(numTrees=100, maxDepth=20, minInstancesPerNode=4, impurity="gini", maxBins=32,
                        featureSubsetStrategy="auto", bootstrap=True, seed=42)
+# Execution settings for deep trees: keep each row's node ids cached on the executors (and
+# checkpointed) instead of shipping the growing trees every level; larger node batches per pass.
+DEEP_TREE_EXECUTION = dict(cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
 
 
 def wide(df: DataFrame, col: str = "features", names: Sequence[str] = FEATURES) -> DataFrame:
@@ -60,8 +64,9 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("flow_id
 def fit_forest(train: DataFrame, label: str = "target", col: str = "features", **forest
                ) -> tuple[RandomForestClassificationModel, float]:
     """Fit a forest on already prepared array features; returns the model and the fit time in seconds."""
-    params = {**BALANCED_FOREST, **forest}
+    params = {**BALANCED_FOREST, **DEEP_TREE_EXECUTION, **forest}
     rows = train.select(array_to_vector(col).alias("vec"), F.col(label).cast("double").alias("label"))
+    shared_dir(train.sparkSession)
     clf = RandomForestClassifier(featuresCol="vec", labelCol="label", **params)
     start = time.perf_counter()
     model = clf.fit(rows)

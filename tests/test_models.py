@@ -235,3 +235,22 @@ def test_smote_small_minorities(spark):
         assert out.filter("synthetic").count() == added
     balanced = smote(table(10), width=2)
     assert balanced.filter("synthetic").count() == 0
+
+
+def test_balanced_forest_report_is_consistent(spark, root):
+    row = models.train_balanced_forest(spark, root).first()
+    split = flows.stratified_split(spark, root)
+    test = {r.target: r["count"] for r in split.filter("split = 'test'").groupBy("target").count().collect()}
+    assert row.tn + row.fp == test[0.0]
+    assert row.fn + row.tp == test[1.0]
+    assert math.isclose(row.fpr, row.fp / (row.fp + row.tn))
+    assert math.isclose(row.fnr, row.fn / (row.fn + row.tp))
+    assert 0.0 <= row.auc <= 1.0 and row.train_seconds > 0
+
+
+def test_compare_forests_share_test_rows(spark, root):
+    rows = {r.model: r for r in models.compare_forests(spark, root).collect()}
+    assert set(rows) == {"compact", "balanced"}
+    assert rows["compact"].n_test == rows["balanced"].n_test
+    for r in rows.values():
+        assert all(0.0 <= v <= 1.0 for v in (r.accuracy, r.weighted_f1, r.attack_f1))
