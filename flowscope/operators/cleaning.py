@@ -85,11 +85,13 @@ def prepared_flows(flow_records: DataFrame, cols: Sequence[str] = FEATURES) -> D
     Columns: flow_id, the feature columns and target.  Infinities in features
     other than the two rates stay, as the trainers see them.
     """
-    df = flow_records.select("flow_id", LABEL, *cols)
+    # Copies of a flow id are equal rows, so filtering and deriving the target before the
+    # dedup gives the same rows; it lets the filter reach the scan and keeps the dedup on
+    # fixed-width columns (a hash aggregate rather than a sort).
+    df = filter_infinite_rates(flow_records.select("flow_id", attack_target(LABEL).alias("target"), *cols))
     df = one_row_per_flow(df)
-    df = filter_infinite_rates(df)
     df = fill_missing(df, cols)
-    return df.select("flow_id", *cols, attack_target(LABEL).alias("target"))
+    return df.select("flow_id", *cols, "target")
 
 
 def drop_duplicate_flows(df: DataFrame, by: str = "capture_file", cols: Sequence[str] = FEATURES,

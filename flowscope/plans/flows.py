@@ -136,9 +136,10 @@ FROM flow_records GROUP BY ALL
 
 def imbalance_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Benign and attack flow counts (one row per flow id) and their ratio."""
-    flows = cleaning.one_row_per_flow(flow_records(spark, root).select("flow_id", LABEL))
-    benign = F.count_if(F.coalesce(is_benign(LABEL), F.lit(False)))
-    attack = F.count_if(~F.coalesce(is_benign(LABEL), F.lit(False)))
+    benign_flag = F.coalesce(is_benign(LABEL), F.lit(False))
+    flows = cleaning.one_row_per_flow(flow_records(spark, root).select("flow_id", benign_flag.alias("_benign")))
+    benign = F.count_if(F.col("_benign"))
+    attack = F.count_if(~F.col("_benign"))
     return flows.agg(benign.alias("benign_rows"), attack.alias("attack_rows")).select(
         "benign_rows", "attack_rows",
         F.try_divide(F.col("benign_rows").cast("double"), F.col("attack_rows").cast("double")).alias("ratio"))
@@ -256,13 +257,15 @@ FROM base b JOIN copies USING (capture_file) JOIN late USING (capture_file)
 
 def _hourly_scored(spark: SparkSession, root: str) -> DataFrame:
     """One row per flow id with a start time: hour, label-derived prediction, zero-filled metric inputs."""
-    df = flow_records(spark, root).select("flow_id", "flow_start", LABEL, *METRIC_INPUTS)
-    df = cleaning.one_row_per_flow(df).filter(F.col("flow_start").isNotNull())
-    return df.select(
+    # Copies of a flow id are equal, so the row filter and the derived columns come before the
+    # dedup: the filter reaches the scan and the dedup runs as a hash aggregate on fixed-width columns.
+    df = flow_records(spark, root).filter(F.col("flow_start").isNotNull()).select(
+        "flow_id",
         hour_of("flow_start").alias("hour"),
         attack_target(LABEL).cast("int").alias("prediction"),
         *[zero_if_not_finite(c).alias(c) for c in METRIC_INPUTS],
     )
+    return cleaning.one_row_per_flow(df).drop("flow_id")
 
 
 def hourly_traffic_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -315,9 +318,9 @@ FROM ({HOURLY_TRAFFIC_METRICS_SQL}) m WHERE attack_count >= 1
 
 def attack_mix_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Attack kinds per UTC hour with their counts and share of all the hour's flows."""
-    df = flow_records(spark, root).select("flow_id", "flow_start", LABEL)
-    df = cleaning.one_row_per_flow(df).filter(F.col("flow_start").isNotNull())
-    df = df.select(hour_of("flow_start").alias("hour"), normalized_label(LABEL).alias("label"))
+    df = flow_records(spark, root).filter(F.col("flow_start").isNotNull()).select(
+        "flow_id", hour_of("flow_start").alias("hour"), normalized_label(LABEL).alias("label"))
+    df = cleaning.one_row_per_flow(df).drop("flow_id")
     per_label = df.groupBy("hour", "label").agg(F.count(F.lit(1)).alias("flows"))
     per_hour = per_label.groupBy("hour").agg(F.sum("flows").alias("_hour_flows"))
     return (per_label.filter(F.col("label").isNotNull() & (F.col("label") != F.lit("Benign")))
