@@ -33,12 +33,16 @@ def _all(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
-def one_row_per_flow(df: DataFrame, key: str = "flow_id") -> DataFrame:
+def one_row_per_flow(df: DataFrame) -> DataFrame:
     """Drop exact repeats of an exported flow: rows with equal ids are equal, keep one.
 
-    Project before calling so that the shuffle on the id carries only needed columns.
+    Because repeats are whole-row copies, a row-level distinct gives one row per id.
+    Keyed by every column it runs as a hash aggregate with no aggregate buffers
+    (a key-only dedup would carry a ``first`` buffer per column, which for 76
+    features leaves generated code), and copies collapse map-side before the
+    shuffle.  Project before calling so that only needed columns are shuffled.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def nullify_non_finite(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
