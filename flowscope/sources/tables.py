@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir is not set: the jobs need a shared folder")
         d = tempfile.mkdtemp(prefix="flowscope-")
         sc.setCheckpointDir(d)
