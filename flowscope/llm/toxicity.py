@@ -1,7 +1,7 @@
 """Toxicity: a bidirectional gated recurrent network over windows of words.
 
-Each word enters with two numbers: how much more often the word itself, and its
-strongest run of four characters, occur in toxic training documents than in others.
+Each word enters with two numbers: how much more often the word itself, and on
+average its runs of four characters, occur in toxic training documents than in others.
 Both are learned from labelled rows only; character runs carry over to forms of a
 word that were never seen.  Two recurrent layers read each window from both sides,
 attention weighs their states, and a logistic unit scores the window.  A document's
@@ -64,7 +64,7 @@ class Evidence:
                 at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
                 out[:, 0] = np.where(self.words[at] == words, self.word_odds[at], 0)
             cells, starts = word_grams(text)
-            out[:, 1] = np.maximum.reduceat(self.gram_odds[cells], starts)
+            out[:, 1] = np.add.reduceat(self.gram_odds[cells], starts) / np.diff(np.append(starts, len(cells)))
         return out
 
 
@@ -186,6 +186,16 @@ class ToxicityModel:
         return np.maximum.reduceat(found, starts).astype(float)
 
 
+def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The log odds that part toxic from other windows with the fewest errors, midway between their neighbours."""
+    order = np.argsort(scores)
+    odds = np.log(np.clip(scores[order], 1e-12, 1 - 1e-7) / (1 - np.clip(scores[order], 1e-12, 1 - 1e-7)))
+    missed = np.cumsum(labels[order])
+    errors = missed[:-1] + np.cumsum((1 - labels[order])[::-1])[::-1][1:]
+    at = np.flatnonzero(errors == errors.min())
+    return float((odds[at[0]] + odds[at[-1] + 1]) / 2)
+
+
 def train_model(texts: list[bytes], toxic: np.ndarray, steps: int = 400, rate: float = 0.02) -> ToxicityModel:
     """Trains evidence and network with Adam on the given labelled texts."""
     rng = np.random.default_rng(11)
@@ -211,6 +221,8 @@ def train_model(texts: list[bytes], toxic: np.ndarray, steps: int = 400, rate: f
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
             network.weights[k] = (network.weights[k] - rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    if len(bad):
+        network.weights["bias"] = (network.weights["bias"] - best_cut(network.score(x), y)).astype(np.float32)
     return ToxicityModel(learn_evidence(texts, toxic), network.weights)
 
 
