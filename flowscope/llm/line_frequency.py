@@ -1,6 +1,6 @@
 """Quality rules: line frequency across documents, with DataFrame functions only.
 
-Lines are normalised (A-Z lower-cased, spaces collapsed) and hashed.  A line that more than
+Lines are normalised (lower case, no white space) and hashed.  A line that more than
 ``limit`` documents of one source hold is boilerplate and removed; a document that
 loses more than ``max_loss`` of its word characters is rejected.  A document counts
 once however often it repeats a line, so counting needs no distinct step.
@@ -21,6 +21,8 @@ from flowscope.llm.staging import stored
 
 WINDOW = 8
 _SPACES = r"[\x20\x09-\x0D]+"
+#: White space inside a line.
+_BLANKS = " \t\x0b\x0c\r"
 
 
 def words_of(text: Column) -> Column:
@@ -28,15 +30,27 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, _SPACES), lambda w: w != "")
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in ``WINDOW``-word windows that occur at least twice.
+def without(text: Column, characters: str) -> Column:
+    """``text`` without any of ``characters``."""
+    for c in characters:
+        text = F.replace(text, F.lit(c), F.lit(""))
+    return text
+
+
+def window_hashes(words: Column) -> Column:
+    """A hash of each ``WINDOW``-word window, in order."""
+    last = F.size(words) - (WINDOW - 1)
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))).otherwise(F.array().cast("array<long>"))
+
+
+def repeated_words(windows: Column) -> Column:
+    """How many words lie in windows that occur at least twice.
 
     Windows are sorted by hash, so equal ones are neighbours; the places of the repeated
     ones, in order, then cover as many words as they are apart, at most a window each.
+    ``windows`` should be a column of its own, as it is read more than once.
     """
-    n = F.size(words)
-    windows = F.transform(F.sequence(F.lit(1), n - (WINDOW - 1)), lambda i: F.struct(F.xxhash64(F.slice(words, i, WINDOW)).alias("h"), i.alias("i")))
-    hashes = F.transform(windows, lambda w: w["h"])
+    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def covered(ordered: Column) -> Column:
         twice = F.transform(ordered, lambda w, k: F.when(
@@ -46,30 +60,29 @@ def repeated_words(words: Column) -> Column:
         return F.aggregate(places, start, lambda a, i: F.struct((a["n"] + F.least(F.lit(WINDOW), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
 
     # The lambda binds the sorted array to a name, so that it is computed once.
-    once = F.element_at(F.transform(F.array(F.array_sort(windows)), covered), 1)
-    return F.when(n <= WINDOW, 0).when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(once).cast("long")
-
-
-def _line_columns(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
+    once = F.element_at(F.transform(F.array(placed), covered), 1)
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(once).cast("long")
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
     """``doc_id``, word and character counts, and the base verdict of each document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words_of(text).alias("words"), _line_columns(text).alias("lines"))
+    lines = F.filter(F.split("text", "\n"), lambda x: F.ltrim(x, F.lit(_BLANKS)) != "")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words_of(text).alias("words"))
+    rows = rows.select("doc_id", "text", "words", lines.alias("lines"), window_hashes(F.col("words")).alias("windows"))
     return rows.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), repeated_words(F.col("words")).alias("n_repeat_words"),
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.length("text") - F.length(without(F.col("text"), "#*$%&|<>"))).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), repeated_words(F.col("windows")).alias("n_repeat_words"),
     ).withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
 
 
 def frequent_lines(documents: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The distinct lines of each document, and those that more than ``limit`` documents of a source hold."""
-    lines = F.array_distinct(F.transform(_line_columns(F.col("text").cast("string")), lambda x: F.struct(
-        F.xxhash64(F.lower(F.trim(F.regexp_replace(x, r"\s+", " ")))).alias("line"), F.length(F.translate(x, " \t\x0b\x0c\r", "")).alias("chars"))))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"), F.inline(lines))
+    squeezed = F.lower(without(F.col("text").cast("string"), _BLANKS))
+    lines = F.array_distinct(F.filter(F.split(squeezed, "\n"), lambda x: x != ""))
+    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"), F.explode(lines).alias("text"))
+            .select("doc_id", "host", F.xxhash64("text").alias("line"), F.length("text").alias("chars")))
     counted = rows.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") > limit)
     return rows, counted
 
