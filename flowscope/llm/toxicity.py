@@ -199,7 +199,7 @@ def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
 def train_model(texts: list[bytes], toxic: np.ndarray, steps: int = 400, rate: float = 0.02) -> ToxicityModel:
     """Trains evidence and network with Adam on the given labelled texts."""
     rng = np.random.default_rng(11)
-    half = np.arange(len(texts)) % 2
+    half = rng.permutation(len(texts)) % 2
     windows, labels = [np.zeros((1, WINDOW, INPUTS), np.float32)], [0.0]
     for side in (0, 1):
         others = np.flatnonzero(half != side)
