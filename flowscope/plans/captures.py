@@ -60,7 +60,8 @@ def clean_capture_files(spark: SparkSession, root: str, out: str | None = None)
     clean = clean_rows(parse_capture_lines(spark, root))
     path = out or fresh_path(spark, "clean_flows")
     write_clean_flows(clean, path)
-    back = spark.read.parquet(path)
+    # With the schema given, a table without any clean row can be read too.
+    back = spark.read.schema(f"features array<double>, {LABEL} string, source_file string").parquet(path)
     return back.select("source_file", "features", LABEL)
 
 

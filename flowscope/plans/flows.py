@@ -394,11 +394,11 @@ def sample_flows(spark: SparkSession, root: str, fraction: float = 0.1, seed: in
 
 def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """About 80/20 train/test split of the prepared flows, reproducible by seed."""
-    p = cleaning.prepared_flows(flow_records(spark, root)).select("flow_id", "target")
+    p = cleaning.prepared_flows(flow_records(spark, root), cleaning.RATE_COLUMNS).select("flow_id", "target")
     return sampling.random_split(p, (0.8, 0.2), ("train", "test"), seed)
 
 
 def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Shuffled 80/20 split of the prepared flows that keeps class proportions exactly."""
-    p = cleaning.prepared_flows(flow_records(spark, root)).select("flow_id", "target")
+    p = cleaning.prepared_flows(flow_records(spark, root), cleaning.RATE_COLUMNS).select("flow_id", "target")
     return sampling.stratified_split(p, "target", test_size, seed)

@@ -18,7 +18,8 @@ from flowscope.streaming import monitor as mon
 from flowscope.streaming.sources import landed_stream, slice_stream, stage_topic_slices
 
 SLICES = 6
-FILES_PER_SLICE = 2
+#: Files of a micro-batch: at least, and at most however large the topic is.
+FEWEST_FILES, MOST_FILES = 2, 64
 
 
 def _run(spark: SparkSession, root: str, sinks: mon.MonitorSinks, model_path: str | None,
@@ -28,9 +29,11 @@ def _run(spark: SparkSession, root: str, sinks: mon.MonitorSinks, model_path: st
     topic = sinks.root + "/topic"
     bounds = [*stops, SLICES]
     start = 0
+    # As many files as the scan of the topic has tasks, so that each stays small.
+    files = max(FEWEST_FILES, -(-messages.rdd.getNumPartitions() // SLICES))
     for stop in bounds:
-        stage_topic_slices(messages, topic, SLICES, start, stop, FILES_PER_SLICE)
-        stream = slice_stream(spark, topic, messages.schema, FILES_PER_SLICE)
+        stage_topic_slices(messages, topic, SLICES, start, stop, files)
+        stream = slice_stream(spark, topic, messages.schema, min(files, MOST_FILES))
         query = mon.run_monitor(stream, sinks, model_path, available_now=True)
         query.awaitTermination()
         start = stop

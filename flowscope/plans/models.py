@@ -19,7 +19,7 @@ from flowscope.operators import evaluation, forests, sampling, scaling
 from flowscope.operators.cleaning import prepared_flows
 from flowscope.operators.neighbours import nearest_neighbours
 from flowscope.operators.smote import class_counts, smote
-from flowscope.sources.tables import data_key, fresh_path, read_table, work_path
+from flowscope.sources.tables import data_key, exists, fresh_path, read_table, work_path
 
 TRAIN_FRACTION = 0.1
 SEED = 42
@@ -50,7 +50,7 @@ def _compact_split(table: DataFrame) -> DataFrame:
 
 
 def compact_model_path(spark: SparkSession, root: str) -> str:
-    return work_path(spark, "models", data_key(root), "compact")
+    return work_path(spark, "models", data_key(spark, root, "flow_records"), "compact")
 
 
 def train_compact_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -77,18 +77,15 @@ def train_compact_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_compact_model(spark: SparkSession, root: str, train_if_missing: bool = True) -> PipelineModel:
-    """The saved compact model; trained first if it has not been saved for this data yet.
+    """The saved compact model; trained first if none has been saved for this data yet.
 
-    With ``train_if_missing=False`` a missing or unreadable model raises, which is
-    what a scoring service wants at start-up.
+    A saved model that cannot be read raises and stays as it is.  With
+    ``train_if_missing=False`` a missing one raises too, which is what a scoring
+    service wants at start-up.
     """
     path = compact_model_path(spark, root)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        if not train_if_missing:
-            raise
-    train_compact_forest(spark, root)
+    if train_if_missing and not exists(spark, path):
+        train_compact_forest(spark, root)
     return PipelineModel.load(path)
 
 
@@ -213,7 +210,7 @@ def train_balanced_forest(spark: SparkSession, root: str) -> DataFrame:
     """
     train, test = _split_p(spark, root)
     stats, model, seconds = _balanced_fit(train)
-    base = work_path(spark, "models", data_key(root), "balanced")
+    base = work_path(spark, "models", data_key(spark, root, "flow_records"), "balanced")
     forests.standardized_pipeline(stats, model).write().overwrite().save(base + "/model")
     test.select("flow_id", scaling.standardized(stats).alias("features"), "target") \
         .write.mode("overwrite").parquet(base + "/test_rows")

@@ -29,7 +29,9 @@ FLOW_STRUCT = T.StructType(
     + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
 )
 KEY_MAP = T.MapType(T.StringType(), T.StringType(), True)
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
+#: Spellings of infinity that the JSON reader takes for numbers but the topic does not allow.
+FOREIGN_NUMBERS = ("+INF", "-INF", "+Infinity")
 
 
 def distinct_positions(messages: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
@@ -42,24 +44,43 @@ def value_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
+def object_map(text: Column) -> Column:
+    """Top-level keys and values, as text, of a JSON object; NULL when the text is not exactly one JSON object.
+
+    The reader stops after the first value, so text behind it goes unseen.  Hence the text
+    is also read as a value inside an object that ends with a key made from its hash:
+    only a single complete value leaves that object with just these two keys.
+    """
+    last = F.sha2(text, 256)
+    around = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"'), last, F.lit('":1}')), KEY_MAP, JSON_OPTIONS)
+    return F.when(F.map_keys(around) == F.array(F.lit("v"), last), F.from_json(text, KEY_MAP, JSON_OPTIONS))
+
+
 def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object; NULL when the text is not one JSON object."""
-    return F.map_keys(F.from_json(text, KEY_MAP, JSON_OPTIONS))
+    """Top-level keys of a JSON object; NULL when the text is not exactly one JSON object."""
+    return F.map_keys(object_map(text))
+
+
+def has_foreign_number(fields: Column) -> Column:
+    """Whether a feature's value is a spelling of infinity that the topic does not allow."""
+    odd = F.map_filter(fields, lambda k, v: v.isin(*FOREIGN_NUMBERS) & k.isin(*CANONICAL_FEATURES))
+    return F.coalesce(F.size(odd) > 0, F.lit(False))
 
 
 def parse_values(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add the two JSON parses of ``value`` as columns ``_text``, ``_keys`` and ``_parsed``.
+    """Add the JSON parses of ``value`` as columns ``_text``, ``_keys``, ``_foreign`` and ``_parsed``.
 
     Parsing happens once per row in this projection; :func:`decode_columns`
     then reads the parsed columns instead of re-parsing for every feature.
     """
     text = value_text(value)
     return (messages.withColumn("_text", text)
-            .withColumn("_keys", object_keys(F.col("_text")))
+            .withColumn("_map", object_map(F.col("_text")))
+            .withColumn("_keys", F.map_keys("_map")).withColumn("_foreign", has_foreign_number(F.col("_map"))).drop("_map")
             .withColumn("_parsed", F.from_json(F.col("_text"), FLOW_STRUCT, JSON_OPTIONS)))
 
 
-PARSED_COLUMNS = ("_text", "_keys", "_parsed")
+PARSED_COLUMNS = ("_text", "_keys", "_foreign", "_parsed")
 
 
 def decode_columns(value: str = "value") -> dict[str, Column]:
@@ -74,7 +95,7 @@ def decode_columns(value: str = "value") -> dict[str, Column]:
     keys = F.col("_keys")
     parsed = F.col("_parsed")
     is_object = v.isNotNull() & valid & keys.isNotNull()
-    bad_value = is_object & parsed[CORRUPT_FIELD].isNotNull()
+    bad_value = is_object & (parsed[CORRUPT_FIELD].isNotNull() | F.col("_foreign"))
     not_object = v.isNotNull() & ~is_object
     features = F.when(is_object, F.array(*[parsed[n] for n in CANONICAL_FEATURES])).otherwise(
         F.array_repeat(F.lit(None).cast("double"), len(CANONICAL_FEATURES)))

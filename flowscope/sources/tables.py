@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -52,9 +51,32 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "flowscope", *parts])
 
 
-def data_key(root: str) -> str:
-    """A short stable key for a data folder, so that derived artefacts are reused per input."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+def stored_file(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and its path there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, place = stored_file(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than one file."""
+    files, place = stored_file(spark, path)
+    return files.getFileStatus(place).isDirectory()
+
+
+def data_key(spark: SparkSession, root: str, name: str) -> str:
+    """A short key for the present state of a table: its place, size and time of change.
+
+    What is derived from the table is reused while it stays the same.
+    """
+    files, place = stored_file(spark, table_path(root, name))
+    status, size = files.getFileStatus(place), files.getContentSummary(place)
+    told = (status.getPath().toString(), size.getLength(), size.getFileCount(), status.getModificationTime())
+    return hashlib.sha1(repr(told).encode()).hexdigest()[:12]
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

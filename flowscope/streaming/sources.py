@@ -13,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.sources.tables import read_table, table_path
+from flowscope.sources.tables import is_folder, read_table, table_path
 
 
 def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table ``name`` of the data folder ``root`` as a streaming DataFrame."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(root, name)
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name).rsplit("/", 1)[0])
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # The file source watches folders, so a table of one file is picked from the folder around it.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rsplit("/", 1)[0])
 
 
 def topic_slices(messages: DataFrame, slices: int, time: str = "broker_ts") -> DataFrame:
@@ -40,19 +43,17 @@ def topic_slices(messages: DataFrame, slices: int, time: str = "broker_ts") -> D
 
 def stage_topic_slices(messages: DataFrame, path: str, slices: int, start: int = 0, stop: int | None = None,
                        files_per_slice: int = 1) -> None:
-    """Append slices [start, stop) of a landed topic to ``path``, ``files_per_slice`` files each, in order.
+    """Append slices [start, stop) of a landed topic to ``path`` in one write, ``files_per_slice`` files each on average.
 
-    Files are hash-partitioned by position, so every copy of a position lands in
-    one file and therefore in one micro-batch.  With ``maxFilesPerTrigger`` equal
-    to ``files_per_slice`` each slice becomes one micro-batch; appending later
-    slices while a stream is stopped stands in for new topic data.
+    Files are ranges of (broker time, position), so every copy of a position lands in
+    one file and therefore in one micro-batch.  Appending later slices while a
+    stream is stopped stands in for new topic data.
     """
-    sliced = topic_slices(messages, slices)
-    for i in range(start, slices if stop is None else stop):
-        (sliced.filter(F.col("slice") == i).drop("slice")
-         .repartition(files_per_slice, "kafka_partition", "kafka_offset")
-         .sortWithinPartitions("kafka_partition", "kafka_offset")
-         .write.mode("append").parquet(path))
+    stop = slices if stop is None else stop
+    order = ("broker_ts", "kafka_partition", "kafka_offset")
+    (topic_slices(messages, slices).filter(F.col("slice").between(start, stop - 1)).drop("slice")
+     .repartitionByRange((stop - start) * files_per_slice, *order).sortWithinPartitions(*order)
+     .write.mode("append").parquet(path))
 
 
 def slice_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
