@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowscope.llm.staging import local_copy, publish
+from flowscope.llm.staging import local_copy, publish, stored
 from flowscope.llm.words import texts
 
 #: Words of the lexicon.
@@ -285,14 +285,22 @@ def _count_pieces(batches):
 
 
 def frequent_pieces(documents: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
-    """The ``size`` most frequent pieces of all documents.
+    """The most frequent pieces of all documents, at most ``size``.
 
-    Units are cut at every space, so pieces of several spaces are counted as single ones;
-    such pieces are merged when they occur.
+    A histogram of the counts tells from which count on ``size`` pieces suffice, so only
+    those leave the executors.  Units are cut at every space, so pieces of several
+    spaces are counted as single ones; such pieces are merged when they occur.
     """
     counted = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_pieces, "piece string, n long")
-    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size)
-    return [r.piece for r in top.collect()]
+    # Steps of a quarter of a doubling: a few hundred at any input size.
+    counted = stored(counted.groupBy("piece").agg(F.sum("n").alias("n")).withColumn("step", F.floor(4 * F.log2("n")).cast("int")), "pieces")
+    total, cut = 0, None
+    for step, n in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        total += n
+        if total > size:
+            break
+        cut = step
+    return [] if cut is None else [r.piece for r in counted.filter(F.col("step") >= cut).select("piece").collect()]
 
 
 def make_encoder(documents: DataFrame, tokenizer: str):
