@@ -11,21 +11,22 @@ All steps are DataFrame functions.  Characters form 40 classes, so the table of
 log ratios has 64,000 cells whatever the input, and scoring needs no join.
 
 NULL URLs and URLs without "://" have an empty host and path and are judged by the
-model alone.  Without ruled URLs of both sides every open URL is allowed.
+model alone; an empty URL scores 0.  Without ruled URLs of both sides every open URL is allowed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.llm.staging import stored
 
 #: (verdict, host and its subdomains, start of the path)
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-#: Characters with a class of their own; all others share class 39.  Class 0 stands before the first character.
+#: Characters with a class of their own, from 1; all others share class 0.  Class 39 stands before the first character.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789/."
 CLASSES = 40
+START = 39
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -48,41 +49,32 @@ def rule_of(host: Column, path: Column, rules=RULES) -> Column:
 
 def grams(url: Column) -> Column:
     """For each character the number of its class after the classes of the two before it."""
-    classes = F.transform(F.filter(F.split(F.lower(F.coalesce(url, F.lit(""))), ""), lambda c: c != ""),
-                          lambda c: F.when(F.instr(F.lit(ALPHABET), c) > 0, F.instr(F.lit(ALPHABET), c)).otherwise(CLASSES - 1))
-    padded = F.concat(F.array(F.lit(0), F.lit(0)), classes)
-    return F.transform(F.sequence(F.lit(3), F.greatest(F.size(padded), F.lit(3))), lambda i: F.coalesce(
-        (F.get(padded, i - 3) * CLASSES + F.get(padded, i - 2)) * CLASSES + F.get(padded, i - 1), F.lit(0)))
+    classes = F.transform(F.array_remove(F.split(F.lower(F.coalesce(url, F.lit(""))), ""), ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    # The one-element array binds the classes, so that they are found once and not again for each character.
+    return F.transform(F.array(classes), lambda known: F.transform(known, lambda c, i: (
+        F.coalesce(F.get(known, i - 2), F.lit(START)) * CLASSES + F.coalesce(F.get(known, i - 1), F.lit(START))) * CLASSES + c))[0]
 
 
 def log_ratios(ruled: DataFrame) -> DataFrame:
-    """``gram`` and ``ratio``: log-probability of its last character among accepted URLs less that among rejected ones."""
-    spark = ruled.sparkSession
+    """``gram`` and ``ratio``: log-probability of its last character among accepted URLs less that among rejected ones.
+
+    The grid of all grams has 64,000 rows at any input size, so one task holds it and sums it by every context.
+    """
     seen = ruled.select(F.explode("grams").alias("gram"), "allowed").groupBy("gram").agg(
         F.sum(F.col("allowed").cast("double")).alias("allow"), F.sum((~F.col("allowed")).cast("double")).alias("block"))
-    cells = spark.range(CLASSES**3).select(F.col("id").cast("int").alias("gram")).join(seen, "gram", "left").fillna(0.0)
-    last, middle = F.col("gram") % CLASSES, F.floor(F.col("gram") / CLASSES) % CLASSES
-    keys = {"last": last, "middle": middle, "first": F.floor(F.col("gram") / CLASSES**2)}
-    cells = stored(cells.select("gram", "allow", "block", *(c.cast("int").alias(n) for n, c in keys.items())), "grams")
-
-    def level(context: list[str], side: str) -> tuple[DataFrame, str]:
-        name = f"{side}_{len(context)}"
-        counts = cells.groupBy(*context, "last").agg(F.sum(side).alias("n"))
-        return counts, name
-
-    out = cells
+    grid = ruled.sparkSession.range(CLASSES**3).select(F.col("id").cast("int").alias("gram")).join(seen, "gram", "left").fillna(0.0).coalesce(1)
+    grid = grid.withColumns({"last": F.col("gram") % CLASSES, "middle": F.floor(F.col("gram") / CLASSES) % CLASSES, "first": F.floor(F.col("gram") / CLASSES**2)})
     for side in ("allow", "block"):
         below = F.lit(1.0 / CLASSES)
         for context in ([], ["middle"], ["first", "middle"]):
-            counts, name = level(context, side)
-            totals = counts.groupBy(*context).agg(F.sum("n").alias(f"{name}_all"), F.sum((F.col("n") > 0).cast("double")).alias(f"{name}_kinds"))
-            counts = counts.withColumnRenamed("n", f"{name}_n")
-            out = out.join(F.broadcast(counts), [*context, "last"])
-            out = out.join(F.broadcast(totals), context) if context else out.withColumns({c: F.lit(totals.first()[c] or 0.0) for c in totals.columns})
-            mass = F.col(f"{name}_all") + F.col(f"{name}_kinds") + 1
-            out = out.withColumn(f"{name}_p", (F.col(f"{name}_n") + (F.col(f"{name}_kinds") + 1) * below) / mass)
-            below = F.col(f"{name}_p")
-    return out.select("gram", F.log(F.col("allow_2_p") / F.col("block_2_p")).alias("ratio"))
+            # Each pair of a shorter context and a character stands in the grid once for each longer context.
+            times = CLASSES ** (2 - len(context))
+            grid = grid.withColumn("n", F.sum(side).over(Window.partitionBy(*context, "last")))
+            around = Window.partitionBy(*context)
+            grid = grid.withColumns({"total": F.sum(side).over(around), "kinds": F.sum((F.col("n") > 0).cast("double")).over(around) / times})
+            grid = grid.withColumn(f"{side}_{len(context)}", (F.col("n") + (F.col("kinds") + 1) * below) / (F.col("total") + F.col("kinds") + 1))
+            below = F.col(f"{side}_{len(context)}")
+    return grid.select("gram", F.log(F.col("allow_2") / F.col("block_2")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -93,17 +85,16 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     rows = rows.withColumn("ruled", rule_of(F.col("host"), F.col("path"), rules)).withColumn("grams", grams(F.col("url")))
     ruled = rows.filter("ruled is not null").select("url", "grams", (F.col("ruled.verdict") == "allow").alias("allowed"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    # 64,000 numbers at any input size.
-    table = [r.ratio for r in log_ratios(ruled.filter(~held_out)).orderBy("gram").collect()]
-    # One constant, which the optimizer turns into an array once.
-    ratios = F.split(F.lit(",".join(map(repr, table))), ",").cast("array<double>")
-    score = F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.get(ratios, g)) / F.size("grams")
-    sides = {r.allowed: r for r in ruled.filter(held_out).groupBy("allowed").agg(F.avg(score).alias("mean"), F.stddev_pop(score).alias("spread")).collect()}
+    table = stored(log_ratios(ruled.filter(~held_out)), "grams")
+    ratios = table.agg(F.transform(F.array_sort(F.collect_list(F.struct("gram", "ratio"))), lambda x: x.ratio)).scalar()
+    total = F.aggregate("grams", F.lit(0.0), lambda so_far, gram: so_far + F.get(F.col("ratios"), gram))
+    score = total / F.greatest(F.size("grams"), F.lit(1))
+    sides = {r.allowed: r for r in ruled.filter(held_out).withColumn("ratios", ratios).withColumn("score", score).groupBy("allowed").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     threshold = float("-inf")
     if len(sides) == 2:
         low, high = sides[False], sides[True]
         weight = (low.spread + 1e-9) / (low.spread + high.spread + 2e-9)
         threshold = low.mean + weight * (high.mean - low.mean)
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return rows.withColumn("score", score).select(
+    return rows.withColumn("ratios", ratios).withColumn("score", score).select(
         "page_id", "host", "path", F.col("ruled.rule").alias("rule"), F.coalesce("ruled.verdict", judged).alias("verdict"), "score")
