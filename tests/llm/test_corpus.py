@@ -231,6 +231,32 @@ def test_urls_follow_the_longest_rule(spark):
     assert all(r.verdict in ("allow", "block") for r in found.values())
 
 
+def test_url_model_matches_plain_counts(spark):
+    urls = [("abab/a", True), ("AB_é", True), ("ba/ba", False), ("", False), ("bbb", False)]
+    classes = {c: k for k, c in enumerate(url_filter.ALPHABET, 1)}
+    counts = {True: Counter(), False: Counter()}
+    for url, allowed in urls:
+        seen = [url_filter.START] * 2 + [classes.get(c, 0) for c in url.lower()]
+        counts[allowed].update(tuple(seen[k - 2:k + 1]) for k in range(2, len(seen)))
+
+    def probability(side, gram):
+        p = 1 / url_filter.CLASSES
+        for length in range(3):
+            follow = Counter()
+            for g, n in counts[side].items():
+                if g[2 - length:2] == gram[2 - length:2]:
+                    follow[g[2]] += n
+            p = (follow[gram[2]] + (len(follow) + 1) * p) / (sum(follow.values()) + len(follow) + 1)
+        return p
+
+    ruled = spark.createDataFrame(urls, "url string, allowed boolean").select(url_filter.grams(F.col("url")).alias("grams"), "allowed")
+    ratios = {r.gram: r.ratio for r in url_filter.log_ratios(ruled).collect()}
+    assert len(ratios) == url_filter.CLASSES**3
+    for gram in [*counts[True], *counts[False], (5, 6, 7), (1, 2, 9), (39, 39, 0)]:
+        number = (gram[0] * url_filter.CLASSES + gram[1]) * url_filter.CLASSES + gram[2]
+        assert ratios[number] == pytest.approx(np.log(probability(True, gram) / probability(False, gram)))
+
+
 @pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES[1:4]])
 def test_stages_keep_columns_and_clean_documents(spark, root, stage):
     documents = spark.createDataFrame(rows(*[prose(k, 60) for k in range(12)], None, ""), SCHEMA).withColumn("spans", F.lit(1))
