@@ -55,15 +55,16 @@ FROM flow_messages GROUP BY ALL HAVING count(*) > 1
 def resent_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payloads found at two or more topic positions: first position, count and time span.
 
-    Grouping by the raw bytes is an aggregation with map-side combine, so a payload
-    resent very many times collapses before the shuffle.
+    Payloads are compared by their SHA-256, so only digests are shuffled.  Grouping
+    combines on the map side: a payload resent very many times collapses before the shuffle.
     """
-    m = msg.distinct_positions(flow_messages(spark, root))
-    m = m.filter(F.col("value").isNotNull() & (F.length("value") > 0))
+    digest = F.when(F.length("value") > 0, F.sha2("value", 256)).alias("digest")
+    m = msg.distinct_positions(flow_messages(spark, root).select(*msg.POSITION, "broker_ts", digest))
+    m = m.filter(F.col("digest").isNotNull())
     first = F.min_by(F.struct("kafka_partition", "kafka_offset"),
                      F.struct("broker_ts", "kafka_partition", "kafka_offset"))
-    g = m.groupBy("value").agg(first.alias("_first"), F.count(F.lit(1)).alias("positions"),
-                               F.min("broker_ts").alias("first_ts"), F.max("broker_ts").alias("last_ts"))
+    g = m.groupBy("digest").agg(first.alias("_first"), F.count(F.lit(1)).alias("positions"),
+                                F.min("broker_ts").alias("first_ts"), F.max("broker_ts").alias("last_ts"))
     return g.filter(F.col("positions") >= 2).select(
         F.col("_first.kafka_partition").alias("first_partition"), F.col("_first.kafka_offset").alias("first_offset"),
         "positions", "first_ts", "last_ts")
