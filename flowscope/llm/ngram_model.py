@@ -4,14 +4,13 @@ Tokens are words and one end for each text; the start of a text is a context onl
 
 1. Tasks count the word pairs of their documents and deal them to shards.  A context's
    pairs spread over ``SPREAD`` shards, so a very frequent word fills none.
-2. Each shard adds up its pairs.  It writes the pairs seen at least ``MIN_COUNT`` times
-   as a sorted hash array, and passes on each word's part of the unigram statistics.
+2. Each shard adds up its pairs.  It writes them as a sorted hash array, and passes on
+   each word's part of the unigram statistics.
 3. Word shards add these up and write sorted hash arrays of their own.
 4. Workers map the arrays from the shared folder and look hashes up by binary search.
 
-The discount that frequent pairs lose, and all of the rarer pairs' mass, goes to the
-continuation probability, which gives a share to unknown words; probabilities of all
-words after a context sum to 1.
+The discount that pairs lose goes to the continuation probability, which gives a share
+to unknown words; probabilities of all words after a context sum to 1.
 
 NULL counts as empty text: its one token is the end.  Repeated rows count each time.
 Without training rows all tokens are unknown.
@@ -33,8 +32,6 @@ from flowscope.llm.words import mix, utf8, word_hashes
 from flowscope.sources.tables import fresh_path
 
 START, END = np.uint64(1), np.uint64(2)
-#: Pairs seen less often are not stored one by one; their mass goes to the continuation probability.
-MIN_COUNT = 2
 SPREAD = 8
 #: Statistics of a word: occurrences, distinct words before it, distinct words after it that it had once, twice and more often.
 STATS = ("count", "before", "once", "twice", "more")
@@ -115,10 +112,9 @@ def _merge_pairs(path: str, word_shards: int):
         shard = int(group["shard"].iloc[0])
         contexts, tokens, n = _unpack(group["numbers"])
         (contexts, tokens), n = _summed([contexts, tokens], n.astype(np.int64))
-        often = n >= MIN_COUNT
-        keys = pair_keys(contexts[often], tokens[often])
+        keys = pair_keys(contexts, tokens)
         order = np.argsort(keys)
-        _write(f"{path}/pairs-{shard:05d}", keys[order], n[often][order].astype(np.uint32))
+        _write(f"{path}/pairs-{shard:05d}", keys[order], n[order].astype(np.uint32))
         stats = np.zeros((2 * len(n), len(STATS)), np.int64)
         stats[:len(n), 0], stats[:len(n), 1] = n, 1
         stats[np.arange(len(n), 2 * len(n)), 1 + np.minimum(n, 3)] = 1
@@ -221,7 +217,7 @@ class Tables:
         return self._find("words", _shard(words, self.model.word_shards), words, 8 * len(STATS), np.int64, len(STATS))
 
     def pairs(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Count of each stored pair."""
+        """Count of each pair."""
         shard = _shard(mix(contexts), self.model.shards // SPREAD) * SPREAD + (tokens >> np.uint64(20)).astype(np.int64) % SPREAD
         return self._find("pairs", shard, pair_keys(contexts, tokens), 4, np.uint32, 1)[:, 0]
 
@@ -239,7 +235,7 @@ class Tables:
         n = self.pairs(contexts, tokens)
         seen = np.where(contexts == START, self.starts(), context[:, 0])
         gap = model.pair_discounts
-        freed = context[:, 2] * (1.0 if MIN_COUNT > 1 else gap[1]) + context[:, 3] * gap[2] + context[:, 4] * gap[3]
+        freed = context[:, 2] * gap[1] + context[:, 3] * gap[2] + context[:, 4] * gap[3]
         share = np.divide(n - gap[np.minimum(n, 3)], seen, out=np.zeros(len(n)), where=seen > 0)
         rest = np.divide(freed, seen, out=np.ones(len(n)), where=seen > 0)
         return np.log10(share + rest * unigram), token[:, 0]

@@ -174,6 +174,28 @@ def test_language_model_sums_to_one_and_counts_exactly(spark):
     assert scored[6].n_tokens == 1
 
 
+def test_language_model_matches_plain_formulas(spark):
+    texts = ["a b a b c", "a b d", "c a b", "a b a c", "d d a b", "b c", "e a f b g"]
+    documents = spark.createDataFrame(rows(*texts), SCHEMA)
+    pairs = Counter(p for t in texts for w in [["<s>", *t.split(), "</s>"]] for p in zip(w, w[1:]))
+    before, seen = Counter(w for _, w in pairs), Counter()
+    for (context, _), n in pairs.items():
+        seen[context] += n
+    gaps, word_gaps = (ngram_model.discounts(np.array([list(c.values()).count(k) for k in (1, 2, 3, 4)])) for c in (pairs, before))
+
+    def probability(context, word):
+        spare = sum(word_gaps[min(n, 3)] for n in before.values())
+        unigram = (before[word] - word_gaps[min(before[word], 3)] + spare / (len(before) + 1)) / len(pairs)
+        freed = sum(gaps[min(n, 3)] for (c, _), n in pairs.items() if c == context)
+        n = pairs[context, word]
+        return (n - gaps[min(n, 3)] + freed * unigram) / seen[context]
+
+    found = {r.doc_id: r.score for r in ngram_model.score_documents(documents, ngram_model.train(documents), F.lit(False)).collect()}
+    for k, t in enumerate(texts):
+        words = ["<s>", *t.split(), "</s>"]
+        assert found[k] == pytest.approx(sum(np.log10(probability(*p)) for p in zip(words, words[1:])))
+
+
 def test_gradients_of_the_network():
     rng = np.random.default_rng(0)
     network = toxicity.Network()
