@@ -8,8 +8,8 @@ once however often it repeats a line, so counting needs no distinct step.
 Base rules reject documents with fewer than 20 words or with more than 30 % of their
 words in repeated eight-word windows (compared by 64-bit hashes).
 
-NULL texts have no words.  A NULL source is a source of its own.  Repeated rows count as
-documents of their own.
+NULL texts have no words and stay NULL.  A NULL source is a source of its own.  Repeated
+rows count as documents of their own.
 """
 
 from __future__ import annotations
@@ -65,36 +65,63 @@ def repeated_words(windows: Column) -> Column:
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
-    """``doc_id``, word and character counts, and the base verdict of each document."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """``doc_id``, word and character counts, and the base verdict of each document, with its ``row_key`` and text."""
+    given = F.col("text").cast("string")
+    text = F.coalesce(given, F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: F.ltrim(x, F.lit(_BLANKS)) != "")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), words_of(text).alias("words"))
-    rows = rows.select("doc_id", "text", "words", lines.alias("lines"), window_hashes(F.col("words")).alias("windows"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), given.alias("given"), text.alias("text"), words_of(text).alias("words"))
+    rows = rows.select("doc_id", "row", "given", "text", "words", lines.alias("lines"), window_hashes(F.col("words")).alias("windows"))
     return rows.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(without(F.col("text"), "#*$%&|<>"))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), repeated_words(F.col("windows")).alias("n_repeat_words"),
+        "row", F.col("given").alias("text"),
     ).withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
 
 
+def row_key() -> Column:
+    """A hash that only rows of equal id, source and text share; such rows hold the same boilerplate."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(F.col("source").cast("string")), F.col("text").cast("string"))
+
+
 def frequent_lines(documents: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct lines of each document, and those that more than ``limit`` documents of a source hold."""
+    """The lines of each document with their places, and those that more than ``limit`` documents of a source hold."""
     squeezed = F.lower(without(F.col("text").cast("string"), _BLANKS))
-    lines = F.array_distinct(F.filter(F.split(squeezed, "\n"), lambda x: x != ""))
-    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"), F.explode(lines).alias("text"))
-            .select("doc_id", "host", F.xxhash64("text").alias("line"), F.length("text").alias("chars")))
-    counted = rows.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") > limit)
+    lines = F.transform(F.split(squeezed, "\n"), lambda x, i: F.struct(F.xxhash64(x).alias("line"), i.alias("place"), F.length(x).alias("chars")))
+
+    def marked(ordered: Column) -> Column:
+        return F.transform(ordered, lambda x, k: x.withField("first", F.coalesce(F.get(ordered, k - 1)["line"] != x["line"], F.lit(True))))
+
+    # Equal lines are neighbours once sorted.  The outer lambda binds the sorted array to a name, so that it is computed once.
+    once = F.element_at(F.transform(F.array(F.sort_array(F.filter(lines, lambda x: x["chars"] > 0))), marked), 1)
+    rows = documents.select(row_key().alias("row"), F.xxhash64(F.col("source").cast("string")).alias("host"), F.explode(once).alias("x")).select("row", "host", "x.*")
+    counted = rows.filter("first").groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") > limit)
     return rows, counted
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places``, which count from 0 and are in order."""
+
+    def rest(lines: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(places, lambda i: i + 1))
+        ends = F.concat(places, F.array(F.size(lines)))
+        return F.array_join(F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a))), "\n")
+
+    # The lambda binds the lines to a name, so that the text is split once.
+    return F.element_at(F.transform(F.array(F.split(text, "\n")), rest), 1)
+
+
 def keep_original_documents(documents: DataFrame, limit: int = 50, max_loss: float = 0.5) -> DataFrame:
-    """All measures of each document with ``boilerplate_chars`` and ``kept``.
+    """All measures of each document with ``boilerplate_chars``, ``kept``, and ``clean_text``, its text without boilerplate lines.
 
     ``limit``: documents of a source that may share a line.  ``max_loss``: share of a
     document's word characters that may be boilerplate.
     """
     rows, frequent = frequent_lines(documents, limit)
     # Stored, so that the join below shuffles both sides and can split a line that very many documents hold.
-    lost = (rows.join(stored(frequent, "lines"), ["host", "line"]).groupBy("doc_id").agg(F.sum("chars").alias("boilerplate_chars")))
-    out = text_measures(documents).join(lost, "doc_id", "left").withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0)))
-    return out.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= max_loss * F.col("word_chars")))
+    lost = (rows.join(stored(frequent, "lines"), ["host", "line"]).groupBy("row")
+            .agg(F.sort_array(F.collect_set(F.struct("place", "chars", "first"))).alias("lost")))
+    chars = F.aggregate("lost", F.lit(0).cast("long"), lambda n, x: n + F.when(x["first"], x["chars"]).otherwise(0))
+    clean = F.when(F.col("lost").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.transform("lost", lambda x: x["place"])))
+    out = text_measures(documents).join(lost, "row", "left").withColumn("boilerplate_chars", F.coalesce(chars, F.lit(0))).withColumn("clean_text", clean)
+    return out.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= max_loss * F.col("word_chars"))).drop("row", "text", "lost")

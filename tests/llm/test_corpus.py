@@ -243,6 +243,15 @@ def test_line_frequency_measures_and_boilerplate(spark):
     assert len(found) == len(texts)
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    shared = "All rights reserved"
+    texts = [f"{shared}\n\n{prose(k, 30)}\n  all rights RESERVED\n{prose(k + 100, 5)}\n" for k in range(4)] + [f"{shared}\n{shared}", prose(9, 30), None]
+    documents = spark.createDataFrame([(None if k == 3 else min(k, 5), t, "s") for k, t in enumerate(texts)] + [(0, prose(8, 30) + "\nend", "s")], "doc_id long, text string, source string")
+    found = line_frequency.keep_original_documents(documents, limit=4)
+    want = [f"\n{prose(k, 30)}\n{prose(k + 100, 5)}\n" for k in range(4)] + ["", prose(9, 30), None, prose(8, 30) + "\nend"]
+    assert Counter(r.clean_text for r in found.collect()) == Counter(want)
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.net/en/1", "http://example.net/de/1", "http://net", "https://x.example.com/de/?q", "x://y.org/fr/a#b", "http://myexample.com/de/", None, "no scheme", "http://h?a/b"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
