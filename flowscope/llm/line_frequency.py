@@ -3,7 +3,7 @@
 Lines are normalised (lower case, no white space) and hashed.  A line that more than
 ``limit`` documents of one source hold is boilerplate and removed; a document that
 loses more than ``max_loss`` of its word characters is rejected.  A document counts
-once however often it repeats a line, so counting needs no distinct step.
+once as a holder however often it repeats a line, but loses every occurrence.
 
 Base rules reject documents with fewer than 20 words or with more than 30 % of their
 words in repeated eight-word windows (compared by 64-bit hashes).
@@ -120,8 +120,8 @@ def keep_original_documents(documents: DataFrame, limit: int = 50, max_loss: flo
     rows, frequent = frequent_lines(documents, limit)
     # Stored, so that the join below shuffles both sides and can split a line that very many documents hold.
     lost = (rows.join(stored(frequent, "lines"), ["host", "line"]).groupBy("row")
-            .agg(F.sort_array(F.collect_set(F.struct("place", "chars", "first"))).alias("lost")))
-    chars = F.aggregate("lost", F.lit(0).cast("long"), lambda n, x: n + F.when(x["first"], x["chars"]).otherwise(0))
+            .agg(F.sort_array(F.collect_set(F.struct("place", "chars"))).alias("lost")))
+    chars = F.aggregate("lost", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     clean = F.when(F.col("lost").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.transform("lost", lambda x: x["place"])))
     out = text_measures(documents).join(lost, "row", "left").withColumn("boilerplate_chars", F.coalesce(chars, F.lit(0))).withColumn("clean_text", clean)
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= max_loss * F.col("word_chars"))).drop("row", "text", "lost")

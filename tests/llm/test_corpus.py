@@ -252,6 +252,13 @@ def test_boilerplate_lines_leave_the_text(spark):
     assert Counter(r.clean_text for r in found.collect()) == Counter(want)
 
 
+def test_every_occurrence_of_boilerplate_is_lost(spark):
+    texts = [f"share this page\n{prose(k, 30)}" for k in range(3)] + ["\n".join(f"share this page\n{prose(k, 1)}" for k in range(40))]
+    found = {r.doc_id: r for r in line_frequency.keep_original_documents(spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string"), limit=3).collect()}
+    assert [found[k].boilerplate_chars for k in range(4)] == [13, 13, 13, 40 * 13]
+    assert [found[k].kept for k in range(4)] == [True, True, True, False]
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.net/en/1", "http://example.net/de/1", "http://net", "https://x.example.com/de/?q", "x://y.org/fr/a#b", "http://myexample.com/de/", None, "no scheme", "http://h?a/b"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
