@@ -157,6 +157,13 @@ def test_contamination_needs_question_and_answer(spark):
     assert nothing.count() == 0
 
 
+def test_short_items_are_found_in_longer_documents(spark):
+    items = [(1, "quartz violin harbour"), (2, "Who sang? Nobody knew. Orpheus"), (3, prose(7, 20))]
+    texts = [f"{prose(1, 40)} quartz violin harbour {prose(2, 40)}", f"{prose(3, 40)} harbour quartz {prose(4, 40)} violin", f"{prose(5, 40)} who sang? nobody knew. orpheus {prose(6, 9)}"]
+    found = decontamination.find_contamination(spark.createDataFrame(rows(*texts), SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2)}
+
+
 def test_language_model_sums_to_one_and_counts_exactly(spark):
     texts = ["a b a b c", "a b d", "c a b", "a b a c", "d d a b", "b c", *ODD[:4]]
     documents = spark.createDataFrame(rows(*texts), SCHEMA)
