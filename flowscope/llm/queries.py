@@ -1,7 +1,7 @@
-"""The corpus operators applied to the landed ``documents``, ``pages``, ``benchmark`` and ``labels`` tables.
+"""The corpus operators applied to the landed ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` tables.
 
-Each function takes (spark, folder of tables) and returns one row for each document or
-page, or for each match.  Tokenizer files come from the folder that the environment
+Each function takes (spark, folder of tables) and returns one row for each document, page
+or vector, or for each match.  Tokenizer files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from flowscope.llm import (
     bpe,
     decontamination,
+    fill_in_middle,
+    licenses,
     line_frequency,
     near_duplicates,
     ngram_model,
@@ -25,6 +27,7 @@ from flowscope.llm import (
     token_files,
     toxicity,
     url_filter,
+    vector_clusters,
 )
 from flowscope.llm.words import texts
 from flowscope.sources.tables import fresh_path, read_table
@@ -115,3 +118,26 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def line_frequency_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Line and word statistics of each document, and whether it is kept."""
     return line_frequency.keep_original_documents(read_table(spark, folder, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with hashes of the new text and of the one restored from it."""
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    form, output = F.col("form"), F.col("output")
+    return fill_in_middle.fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(output).alias("output_sha256"),
+        digest(fill_in_middle.restored(form, output)).alias("restored_sha256"))
+
+
+def vector_cluster_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with squared distances."""
+    return vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
