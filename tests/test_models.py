@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowscope.operators import evaluation, sampling
-from flowscope.operators.neighbours import nearest_neighbours
 from flowscope.operators.smote import smote
 from flowscope.plans import flows, models
 from tests.conftest import data_root
@@ -171,27 +170,16 @@ def _brute_knn(rows, k=5):
     return ids, x, d, {ids[i]: set(ids[order[i]]) for i in range(len(ids))}
 
 
-def test_nearest_neighbours_recall_and_exact_distances(spark, minority):
-    rows = minority.collect()
-    ids, x, d, truth = _brute_knn(rows)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_nearest_neighbours_of_landed_flows_equal_brute_force(spark, which):
+    table = models.standardized_table(spark, data_root(which))
+    ids, _, d, truth = _brute_knn(table.filter(F.col("target") == models._minority(table)).collect())
     index = {fid: i for i, fid in enumerate(ids)}
-    nn = nearest_neighbours(minority, k=5).collect()
     found = {}
-    for r in nn:
-        i, j = index[r.id], index[r.nbr]
-        assert math.isclose(r.distance, d[i, j], rel_tol=1e-9, abs_tol=1e-12)
-        found.setdefault(r.id, []).append((r.rank, r.distance, r.nbr))
-    recall = []
-    for fid, lst in found.items():
-        lst.sort()
-        assert [rk for rk, _, _ in lst] == list(range(1, len(lst) + 1))
-        assert all(a[1] <= b[1] for a, b in zip(lst, lst[1:]))
-        # ties at the fifth distance make several sets equally right
-        kth = sorted(d[index[fid]])[4]
-        good = sum(1 for _, dist, _ in lst if dist <= kth + 1e-12)
-        recall.append(min(good, 5) / 5)
-    assert len(found) == len(rows)
-    assert sum(recall) / len(recall) >= 0.9
+    for r in models.minority_nearest_neighbours(spark, data_root(which)).collect():
+        assert math.isclose(r.distance, d[index[r.flow_id], index[r.neighbour_id]], rel_tol=1e-9, abs_tol=1e-12)
+        found.setdefault(r.flow_id, set()).add(r.neighbour_id)
+    assert found == truth
 
 
 def test_smote_counts_and_segments(spark, root, minority):
@@ -204,8 +192,9 @@ def test_smote_counts_and_segments(spark, root, minority):
     assert (majo, True) not in counts
     rows = minority.collect()
     x = np.array([list(r.features) for r in rows])
-    _, _, d, _ = _brute_knn(rows)
-    nn_idx = np.argsort(d, axis=1)[:, :8]
+    ids, _, _, truth = _brute_knn(rows)
+    index = {fid: i for i, fid in enumerate(ids)}
+    nn_idx = [[index[n] for n in truth[fid]] for fid in ids]
     synth = np.array([list(r.features) for r in out.filter("synthetic").collect()])
     on_segment = np.zeros(len(synth), dtype=bool)
     for i in range(len(x)):
@@ -221,7 +210,7 @@ def test_smote_counts_and_segments(spark, root, minority):
                 scale = np.maximum(np.abs(x[i]).max(), 1.0)
                 hit = (t >= -1e-9) & (t <= 1 + 1e-9) & (np.abs(resid).max(axis=1) <= 1e-9 * scale)
             on_segment |= hit
-    assert on_segment.mean() >= 0.99
+    assert on_segment.all()
 
 
 def test_smote_small_minorities(spark):
@@ -231,9 +220,9 @@ def test_smote_small_minorities(spark):
         rows += [(100 + i, 1.0, [float(i) * 0.5, -1.0]) for i in range(n_min)]
         return spark.createDataFrame(rows, "flow_id long, target double, features array<double>")
     for n_min, added in ((0, 0), (1, 0), (2, 8), (6, 4)):
-        out = smote(table(n_min), k=5, width=2, projections=4, window=4)
+        out = smote(table(n_min), k=5)
         assert out.filter("synthetic").count() == added
-    balanced = smote(table(10), width=2)
+    balanced = smote(table(10))
     assert balanced.filter("synthetic").count() == 0
 
 
