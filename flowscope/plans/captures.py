@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowscope.functions import feature_array, is_finite, normalized_label
 from flowscope.schema import CANONICAL_FEATURES, FEATURES, HEADER_ALIASES, LABEL
 from flowscope.sources import captures
-from flowscope.sources.tables import fresh_path, read_table
+from flowscope.sources.tables import fresh_path, read_table, shared_dir
 
 CLEAN_COLUMNS = len(FEATURES) + 1
 
@@ -33,61 +33,30 @@ def source_file_name(path) -> F.Column:
     return F.regexp_replace(base, r"\.csv$", ".parquet")
 
 
-def clean_rows(parsed: DataFrame) -> DataFrame:
-    """Parsed rows → clean rows: benign label unified, non-finite or unlabeled rows dropped,
-    copies within a file removed.  Columns: capture_file, features, label."""
-    # One array predicate: a filter pushed below the parse repeats the parse once per reference.
-    complete = F.forall("features", is_finite)
-    rows = parsed.select(F.col("source_file").alias("capture_file"), "features",
-                         normalized_label("label").alias("label"))
-    rows = rows.filter(complete & F.col("label").isNotNull())
-    return rows.dropDuplicates(["capture_file", "features", "label"])
+def cleaning_steps(classified: DataFrame) -> DataFrame:
+    """Classified lines → one row for each file, step reached and clean row, with the number ``n`` of such lines.
 
-
-def write_clean_flows(clean: DataFrame, path: str) -> None:
-    """Write the clean table as Parquet, one partition folder per output file name."""
-    clean.select(source_file_name(F.col("capture_file")).alias("source_file"), "features", LABEL) \
-        .write.mode("overwrite").partitionBy("source_file").parquet(path)
-
-
-def clean_capture_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Raw capture files → one clean flow table, written partitioned by output file and read back.
-
-    The table is written under ``out`` (a new folder below the shared checkpoint
-    folder by default), so that training reads storage rather than recomputing
-    the parse.
+    ``accepted`` marks data lines, ``complete`` those with 76 finite features and a label.
+    Only complete rows carry features and label (benign spellings unified), so copies
+    within a file collapse into one row, and so do all other lines of a step.
     """
-    clean = clean_rows(parse_capture_lines(spark, root))
-    path = out or fresh_path(spark, "clean_flows")
-    write_clean_flows(clean, path)
-    # With the schema given, a table without any clean row can be read too.
-    back = spark.read.schema(f"features array<double>, {LABEL} string, source_file string").parquet(path)
-    return back.select("source_file", "features", LABEL)
-
+    parsed = captures.parse_classified(classified)
+    complete = F.col("accepted") & F.forall("features", is_finite) & F.col("label").isNotNull()
+    steps = parsed.withColumn("complete", complete).select(
+        F.col("source_file").alias("capture_file"), "accepted", "complete",
+        F.when(F.col("complete"), F.col("features")).alias("features"),
+        F.when(F.col("complete"), normalized_label("label")).alias("label"))
+    return steps.groupBy("capture_file", "accepted", "complete", "features", "label").agg(F.count(F.lit(1)).alias("n"))
 
-def cleaning_step_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per capture file: row and column counts after every cleaning step.
 
-    One pass over the lines: each line is classified and parsed once, lines are
-    grouped by (file, step reached, clean row) so that copies collapse, and a
-    second aggregation counts per file.
-    """
-    lines = capture_lines(spark, root)
-    parsed = captures.parse_classified(captures.classify_lines(lines))
-    complete = F.col("accepted") & F.forall("features", is_finite) & F.col("label").isNotNull()
-    steps = parsed.withColumn("_complete", complete).select(
-        F.col("source_file").alias("capture_file"), "accepted", F.col("_complete").alias("complete"),
-        F.when(F.col("_complete"), F.col("features")).alias("features"),
-        F.when(F.col("_complete"), normalized_label("label")).alias("label"))
-    classes = steps.groupBy("capture_file", "accepted", "complete", "features", "label").agg(
-        F.count(F.lit(1)).alias("n"))
-    per_file = classes.groupBy("capture_file").agg(
+def count_steps(steps: DataFrame, layout: DataFrame) -> DataFrame:
+    """Per capture file: row and column counts after every cleaning step."""
+    per_file = steps.groupBy("capture_file").agg(
         F.sum("n").alias("other_lines"),
         F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("data_rows"),
         F.sum(F.when(F.col("complete"), F.col("n")).otherwise(0)).alias("complete_rows"),
         F.count_if("complete").alias("distinct_rows"))
-    layout = captures.file_layouts(lines).select("capture_file", F.col("n_fields").alias("columns_in"))
-    out = layout.join(per_file, "capture_file", "left")
+    out = layout.select("capture_file", F.col("n_fields").alias("columns_in")).join(per_file, "capture_file", "left")
     zero = F.lit(0).cast("long")
     data_rows = F.coalesce(F.col("data_rows"), zero).cast("long")
     other = F.coalesce(F.col("other_lines"), zero).cast("long")
@@ -101,6 +70,84 @@ def cleaning_step_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def counts_path(table: str) -> str:
+    """Where the step counts of a clean table lie."""
+    return table.rstrip("/") + "_counts"
+
+
+def write_clean_flows(steps: DataFrame, layout: DataFrame, path: str, name: str, value: F.Column) -> None:
+    """Writes the clean rows to ``path``, one folder for each ``value``, and the step counts beside it.
+
+    Only the folders of the given capture files are replaced.  Spark evens out the sizes of
+    the written files: small captures get one each, a huge one is split.
+    """
+    steps = steps.persist()
+    try:
+        clean = steps.filter("complete").select(value.alias(name), "features", LABEL)
+        for table, folder, key in ((clean, path, name), (count_steps(steps, layout), counts_path(path), "capture_file")):
+            (table.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(key).parquet(folder))
+    finally:
+        steps.unpersist()
+
+
+def read_clean_flows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table written by :func:`write_clean_flows`.  With the schema given, one without any clean row can be read too."""
+    return spark.read.schema(f"features array<double>, {LABEL} string, {name} string").parquet(path).select(name, "features", LABEL)
+
+
+STEP_COUNTS = ("capture_file string, lines long, data_rows long, rejected long, complete_rows long, distinct_rows long, "
+               "columns_in int, columns_out int")
+
+
+def stored_step_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The step counts stored beside the clean table at ``path``."""
+    columns = [c.split()[0] for c in STEP_COUNTS.split(", ")]
+    return spark.read.schema(STEP_COUNTS).parquet(counts_path(path)).select(columns)
+
+
+def clean_capture_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw capture files → one clean flow table, written partitioned by output file and read back.
+
+    The table is written under ``out`` (a new folder below the shared checkpoint
+    folder by default), so that training reads storage rather than recomputing
+    the parse; row counts after each step are stored beside it.
+    """
+    lines = capture_lines(spark, root)
+    layout = captures.file_layouts(lines)
+    path = out or fresh_path(spark, "clean_flows")
+    write_clean_flows(cleaning_steps(captures.classify_lines(lines)), layout, path, "source_file", source_file_name(F.col("capture_file")))
+    return read_clean_flows(spark, path, "source_file")
+
+
+def load_capture_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Loads the CSV files that have arrived below ``folder`` since the last run into the clean table ``table``, and returns it.
+
+    A stream keeps the list of loaded files beside the table, so each file is loaded once
+    over any number of runs.  A micro-batch holds whole files and replaces their folders
+    of the table only; one that is repeated after a failure therefore adds nothing.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        classified, layout = captures.classify_text(captures.numbered_text(spark, batch, folder))
+        write_clean_flows(cleaning_steps(classified), layout, table, "capture_file", F.col("capture_file"))
+
+    # Files count as new however old they are.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    shared_dir(spark)
+    query = (captures.read_capture_text(reader, folder).writeStream.foreachBatch(load)
+             .option("checkpointLocation", table.rstrip("/") + "_loaded").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_clean_flows(spark, table, "capture_file")
+
+
+def cleaning_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture file: row and column counts after every cleaning step, from one pass over the lines."""
+    lines = capture_lines(spark, root)
+    return count_steps(cleaning_steps(captures.classify_lines(lines)), captures.file_layouts(lines))
+
+
 def union_flow_sources(spark: SparkSession, root: str) -> DataFrame:
     """Exported flows and parsed capture lines stacked by column name, nothing merged."""
     fr = read_table(spark, root, "flow_records").select(

@@ -23,18 +23,39 @@ TARGETS: tuple[str, ...] = CANONICAL_FEATURES + (CANONICAL_LABEL,)
 BOM = "\ufeff"
 
 
-def read_capture_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """CSV files under ``root`` (recursively) as (capture_file, line_no, line) rows.
+def read_capture_text(reader, folder: str, glob: str = "*.csv") -> DataFrame:
+    """The lines of all CSV files below ``folder``, with the file and block of each.
 
-    Line numbers come from each file's line order, as the landed ``capture_lines``
-    table carries them.  Every file is read by a single task because numbering
-    needs the file's line order; the landed table is the scalable form.
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  Large files are split between
+    tasks.  Lines end at line feeds only, so a carriage return stays in its line.
     """
-    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-            .option("wholetext", "true").text(root))
-    text = text.select(F.col("_metadata.file_path").alias("capture_file"), F.col("value"))
-    lines = text.select("capture_file", F.posexplode(F.split("value", "\n")).alias("i", "line"))
-    return lines.select("capture_file", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+    lines = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
+
+
+def in_folder(path: Column, spark: SparkSession, folder: str) -> Column:
+    """A file's path below ``folder``, with special characters as they are in its name."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(plain, F.instr(plain, root) + F.lit(len(root)))
+
+
+def numbered_text(spark: SparkSession, text: DataFrame, folder: str) -> DataFrame:
+    """:func:`read_capture_text` as (capture_file, first_block, at, line); ``at`` grows along the lines of a block."""
+    return text.select(in_folder(F.col("file_path"), spark, folder).alias("capture_file"), (F.col("file_block_start") == 0).alias("first_block"),
+                       F.monotonically_increasing_id().alias("at"), "line")
+
+
+def classify_text(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classified lines (see :func:`classify_lines`) and the layouts of files given as :func:`numbered_text`.
+
+    One task reads a block in order, so a file's header is the first line of its first
+    block; no file has to fit in one row or one task.
+    """
+    headers = text.filter("first_block").groupBy("capture_file").agg(F.min("at").alias("first"), F.min_by("line", "at").alias("line"))
+    headers = headers.withColumn("line_no", F.lit(1)).checkpoint()
+    layout = file_layouts(headers).join(headers.select("capture_file", "first"), "capture_file").checkpoint()
+    return classify_data(text.withColumnRenamed("at", "line_no"), layout, F.col("line_no") != F.col("first")), layout
 
 
 def _strip_line_end(c: Column) -> Column:
@@ -119,13 +140,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     A line is rejected when blank, equal to the header or of another field count.
     """
-    layout = file_layouts(lines)
+    return classify_data(lines.filter(F.col("line_no") != 1), file_layouts(lines))
+
+
+def classify_data(lines: DataFrame, layout: DataFrame, among: Column | None = None) -> DataFrame:
+    """:func:`classify_lines` for lines without headers; ``among`` tells lines from headers once the layout is known."""
     # Split before the join, so that predicates pushed into the join read the split
     # fields instead of splitting the line again for every cell they touch.
     text = _strip_line_end(F.col("line"))
-    data = lines.filter(F.col("line_no") != 1).select(
-        "capture_file", "line_no", text.alias("text"), F.split(text, ",", -1).alias("fields"))
+    data = lines.select("capture_file", "line_no", text.alias("text"), F.split(text, ",", -1).alias("fields"))
     data = with_layout(data, layout)
+    data = data if among is None else data.filter(among)
     accepted = ((F.trim("text") != F.lit("")) & (F.col("text") != F.col("header"))
                 & (F.size("fields") == F.col("n_fields")))
     return data.select("capture_file", "line_no", "fields", "slots", accepted.alias("accepted"))
