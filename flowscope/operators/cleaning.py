@@ -83,16 +83,17 @@ def with_target(df: DataFrame, label: str = LABEL, target: str = "target") -> Da
     return df.withColumn(target, attack_target(label))
 
 
-def prepared_flows(flow_records: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+def prepared_flows(flow_records: DataFrame, cols: Sequence[str] = FEATURES, target: Column | None = None) -> DataFrame:
     """The model-input table: one row per flow id, finite rates, zero-filled features, target.
 
-    Columns: flow_id, the feature columns and target.  Infinities in features
-    other than the two rates stay, as the trainers see them.
+    Columns: flow_id, the feature columns and target (binary unless another is given).
+    Infinities in features other than the two rates stay, as the trainers see them.
     """
+    target = attack_target(LABEL) if target is None else target
     # Copies of a flow id are equal rows, so filtering and deriving the target before the
     # dedup gives the same rows; it lets the filter reach the scan and keeps the dedup on
     # fixed-width columns (a hash aggregate rather than a sort).
-    df = filter_infinite_rates(flow_records.select("flow_id", attack_target(LABEL).alias("target"), *cols))
+    df = filter_infinite_rates(flow_records.select("flow_id", target.alias("target"), *cols))
     df = one_row_per_flow(df)
     df = fill_missing(df, cols)
     return df.select("flow_id", *cols, "target")

@@ -73,6 +73,20 @@ def classification_report(scored: DataFrame, target: str = "target", prediction:
     return s.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def label_report(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per label of ``labels``: support, predicted, correct, precision, recall and F1 over rows with ``label`` and ``predicted``."""
+    pairs = scored.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    sides = F.array(F.struct(F.col("label"), F.col("n").alias("support"), F.lit(0).cast("long").alias("predicted")),
+                    F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("support"), F.col("n").alias("predicted")))
+    hit = F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)
+    # Each correct pair appears on both sides; its first side counts it.
+    long = pairs.select(F.posexplode(sides).alias("side", "s"), hit.alias("hit")).select("s.*", F.when(F.col("side") == 0, F.col("hit")).otherwise(0).alias("correct"))
+    counts = long.groupBy("label").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "correct")])
+    full = labels.join(counts, "label", "left").select("label", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("support", "predicted", "correct")])
+    full = full.withColumn("precision", _ratio(F.col("correct"), F.col("predicted"))).withColumn("recall", _ratio(F.col("correct"), F.col("support")))
+    return full.withColumn("f1", _f1(F.col("precision"), F.col("recall")))
+
+
 def error_rates(scored: DataFrame, target: str = "target", prediction: str = "prediction") -> DataFrame:
     """False positive rate fp/(fp+tn) and false negative rate fn/(fn+tp); NULL when undefined."""
     cm = confusion_matrix(scored, target, prediction)

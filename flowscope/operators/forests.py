@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,6 +61,25 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("flow_id
                       vector_to_array("probability")[1].alias("attack_probability"))
 
 
+def fit_kinds(train: DataFrame, label: str = "label", **forest) -> PipelineModel:
+    """Fit the served pipeline on the text labels of rows with an ARRAY<DOUBLE> ``features`` column.
+
+    The fitted pipeline names its prediction in a column ``predicted``, so the label names
+    are saved with it.
+    """
+    # One row for each kind of attack.
+    labels = sorted(r[0] for r in train.select(label).distinct().collect())
+    number = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(label)) - 1
+    numbered = train.select("features", number.cast("double").alias("kind"))
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return PipelineModel(stages=[*compact_pipeline(label="kind", **forest).fit(wide(numbered)).stages, names])
+
+
+def name_kinds(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("flow_id", "label")) -> DataFrame:
+    """Rows with an ARRAY<DOUBLE> ``features`` column and the label that the model gives them, ``predicted``."""
+    return model.transform(wide(rows)).select(*keep, "predicted")
+
+
 def fit_forest(train: DataFrame, label: str = "target", col: str = "features", **forest
                ) -> tuple[RandomForestClassificationModel, float]:
     """Fit a forest on already prepared array features; returns the model and the fit time in seconds."""

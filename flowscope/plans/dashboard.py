@@ -16,7 +16,8 @@ from flowscope.functions import hour_of
 from flowscope.operators import timeseries as ts
 from flowscope.operators.ordering import previous_in_order
 from flowscope.schema import POINT_COLUMNS
-from flowscope.sources.tables import read_table
+from flowscope.sources.tables import fresh_path, read_table
+from flowscope.streaming import alerts
 
 UTC = dt.timezone.utc
 OBSERVATION_START = dt.datetime(2024, 3, 4, tzinfo=UTC)
@@ -196,6 +197,19 @@ FROM ({DISTINCT_POINTS_SQL}) WHERE coalesce(attack_count, 0) >= 1
 """
 
 
+def publish_attack_alerts(spark: SparkSession, root: str, out: str | None = None, kafka_options: dict | None = None) -> DataFrame:
+    """Publish one alert message for every stored batch with attacks, keyed by run and batch; returns the messages.
+
+    They go to the alert topic when Kafka options are given, otherwise to a table at ``out``
+    (a new folder below the shared checkpoint folder by default).
+    """
+    messages = alerts.alert_messages(attack_alert_points(spark, root))
+    path = out or fresh_path(spark, "attack_alerts")
+    alerts.publish_alerts(messages, path, kafka_options)
+    published = messages if kafka_options else spark.read.schema(messages.schema).parquet(path)
+    return published.select("run_id", "batch_id", "value")
+
+
 def stream_outage_gaps(spark: SparkSession, root: str, gap_seconds: float = 60.0,
                        batch_block: int = 4096) -> DataFrame:
     """Stops of each streaming run: consecutive points (by batch id) more than ``gap_seconds`` apart."""

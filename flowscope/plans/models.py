@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions import feature_array
+from flowscope.functions import feature_array, normalized_label
 from flowscope.operators import evaluation, forests, sampling, scaling
 from flowscope.operators.cleaning import prepared_flows
 from flowscope.operators.neighbours import nearest_neighbours
@@ -176,6 +176,25 @@ def smote_balance(spark: SparkSession, root: str) -> DataFrame:
     return smote(standardized_table(spark, root))
 
 
+# ---------------------------------------------------------------- attack kinds
+
+
+def attack_kinds_path(spark: SparkSession, root: str) -> str:
+    return work_path(spark, "models", data_key(spark, root, "flow_records"), "attack_kinds")
+
+
+def train_attack_kind_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Train a forest that names the kind of attack, save it with its label names, and report how well it knows each label."""
+    flows = prepared_flows(read_table(spark, root, "flow_records"), target=normalized_label("label"))
+    labelled = flows.filter(F.col("target").isNotNull()).select("flow_id", feature_array().alias("features"), F.col("target").alias("label"))
+    split = stage_table(sampling.stratified_split(labelled, "label", 0.2, SEED), fresh_path(spark, "kind_split"))
+    model = forests.fit_kinds(split.filter("split = 'train'"))
+    path = attack_kinds_path(spark, root)
+    model.write().overwrite().save(path)
+    scored = forests.name_kinds(PipelineModel.load(path), split.filter("split = 'test'"))
+    return evaluation.label_report(scored, split.select("label").distinct())
+
+
 # ---------------------------------------------------------------- balanced forest
 
 

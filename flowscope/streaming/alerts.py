@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions import two_decimals
-from flowscope.schema import ALERT_FIELDS, COUNT_METRICS
+from flowscope.schema import ALERT_FIELDS, COUNT_METRICS, METRICS
 from flowscope.sources.messages import decode_alerts
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,25 @@ def render_alerts(alerts: DataFrame, duration_unit: str = "µs") -> DataFrame:
     )
 
 
+def alert_messages(points: DataFrame) -> DataFrame:
+    """One message for each metric point: run_id, batch_id, ``key`` (run and batch) and ``value``, a JSON object of the 13 metrics.
+
+    Doubles are spelled so that reading them gives the same value; infinite ones are the bare
+    word ``Infinity``, which the JSON functions would put in quotes.
+    """
+    fields = [F.concat(F.lit(f'"{c}":'), F.col(c).cast("string")) for c in METRICS]
+    return points.select("run_id", "batch_id", F.concat_ws("/", "run_id", "batch_id").alias("key"),
+                         F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")).alias("value"))
+
+
+def publish_alerts(messages: DataFrame, path: str, kafka_options: dict | None = None) -> None:
+    """Publishes keyed messages to the alert topic (Kafka options given) or as a table at ``path``; returns when all are delivered."""
+    if kafka_options:
+        messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")).write.format("kafka").options(**kafka_options).save()
+    else:
+        messages.write.mode("overwrite").parquet(path)
+
+
 def file_delivery(path: str) -> Callable[[DataFrame, int], None]:
     """A delivery callback that appends each batch's texts to a notification folder, keyed by batch."""
     def deliver(texts: DataFrame, batch_id: int) -> None:
