@@ -9,9 +9,10 @@ returned DataFrame reads what the stream wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowscope.plans.models import compact_model_path, load_compact_model
-from flowscope.schema import COUNT_METRICS, RATE_METRICS
+from flowscope.sources.messages import ALERT_STRUCT
 from flowscope.sources.tables import fresh_path, read_table
 from flowscope.streaming import alerts as alert_stream
 from flowscope.streaming import monitor as mon
@@ -97,14 +98,8 @@ def monitor_points(spark: SparkSession, root: str) -> DataFrame:
     return mon.points(spark, sinks).select("time", "source", "run_id", "batch_id", *mon.METRICS)
 
 
-
 def monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts published by a monitor run: one per micro-batch with attacks, keyed by (stream, batch_id)."""
     sinks = _monitored(spark, root)
-    return spark.read.schema(alert_stream_schema()).json(sinks.alerts + "/batch_id=*")
-
-
-def alert_stream_schema() -> str:
-    counts = ", ".join(f"{c} BIGINT" for c in COUNT_METRICS)
-    rates = ", ".join(f"{c} DOUBLE" for c in RATE_METRICS)
-    return f"stream STRING, batch_id BIGINT, {counts}, {rates}"
+    metrics = F.from_json("value", ALERT_STRUCT)
+    return mon.alerts(spark, sinks).select(F.col("run_id").alias("stream"), F.col("batch_id").cast("long"), metrics.alias("m")).select("stream", "batch_id", "m.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowscope.operators import sampling
 from flowscope.schema import CANONICAL_FEATURES, FEATURES
@@ -80,8 +81,12 @@ SELECT first_partition, first_offset, positions, first_ts, last_ts FROM g WHERE
 """
 
 
-def missing_feature_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Per canonical feature: decodable messages (JSON objects) and how many lack that exact key."""
+def missing_feature_keys(spark: SparkSession, root: str, schema: StructType = msg.FLOW_STRUCT) -> DataFrame:
+    """Per canonical feature: decodable messages (JSON objects) and how many lack that exact key.
+
+    Fails, naming the missing features, if the topic's declared ``schema`` lacks any.
+    """
+    msg.require_fields(schema)
     m = msg.distinct_positions(flow_messages(spark, root))
     d = msg.decode_columns("value")
     objs = msg.parse_values(m).select(d["keys"].alias("keys"), d["is_object"].alias("_object")).filter("_object")

@@ -117,12 +117,11 @@ def decode_flow_messages(messages: DataFrame, keep: Sequence[str] = ("kafka_part
                                          d["features"].alias("features"))
 
 
-def require_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fail, naming the missing columns, unless ``df`` has every column in ``cols``."""
-    missing = [c for c in cols if c not in df.columns]
+def require_fields(schema: T.StructType, names: Sequence[str] = CANONICAL_FEATURES) -> None:
+    """Fail, naming the missing fields, unless a topic's schema has every field in ``names``."""
+    missing = [n for n in names if n not in schema.names]
     if missing:
-        raise ValueError(f"input lacks {len(missing)} feature column(s): {', '.join(missing)}")
-    return df
+        raise ValueError(f"the topic's schema lacks {len(missing)} feature(s): {', '.join(missing)}")
 
 
 ALERT_STRUCT = T.StructType(

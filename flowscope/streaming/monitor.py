@@ -12,7 +12,8 @@ Each micro-batch of the flow topic is handled by one ``foreachBatch`` call:
 5. the 13 traffic metrics are aggregated; a batch with flows stores one metric
    point, and a batch with attacks publishes one alert **before** the point is
    written; each carries the key (stream, batch_id);
-6. one progress row (records, class split, seconds, records per second) is logged.
+6. one progress row (records read, corrupt and repeated ones included, class split,
+   seconds, records per second) is logged.
 
 Every write replaces the folder of its batch, so a batch replayed after a
 failure or restart rewrites the same rows instead of adding duplicates; any
@@ -27,13 +28,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowscope.functions import floor_time, zero_if_not_finite
 from flowscope.operators.metrics import METRIC_INPUTS, finalize_metrics, traffic_metrics
 from flowscope.schema import FEATURES, METRICS
-from flowscope.sources.messages import decode_columns, distinct_positions, parse_values, require_features
+from flowscope.sources.messages import FLOW_STRUCT, decode_columns, distinct_positions, parse_values, require_fields
+from flowscope.streaming.alerts import alert_messages, publish_alerts
 
 POSITION = ("kafka_partition", "kafka_offset")
 
@@ -45,6 +48,8 @@ class MonitorSinks:
     root: str
     stream: str = "flow_monitor"
     source: str = "spark_streaming"
+    #: Options of the alert topic, when a broker takes the alerts.
+    alert_topic: dict | None = None
 
     @property
     def archive(self) -> str:
@@ -71,8 +76,8 @@ class MonitorSinks:
         return self.root + "/checkpoint"
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def decoded_flows(batch: DataFrame) -> DataFrame:
@@ -88,7 +93,6 @@ def score_decoded(model: PipelineModel, flows: DataFrame) -> DataFrame:
     """Score zero-filled flows: positions, broker time, features, prediction, attack_probability."""
     wide = flows.select(*POSITION, "broker_ts", F.col("features").alias("flow_features"),
                         *[F.col("features")[i].alias(n) for i, n in enumerate(FEATURES)])
-    require_features(wide, FEATURES)
     out = model.transform(wide)
     return out.select(*POSITION, "broker_ts", F.col("flow_features").alias("features"), "prediction",
                       vector_to_array("probability")[1].alias("attack_probability"))
@@ -103,7 +107,8 @@ def handle_batch(model: PipelineModel | None, sinks: MonitorSinks):
     """The ``foreachBatch`` function of the monitor (archive only when ``model`` is None)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         started = time.time()
-        flows = decoded_flows(batch).persist()
+        read = Observation()
+        flows = decoded_flows(batch.observe(read, F.count(F.lit(1)).alias("records"))).persist()
         try:
             _write_batch(flows.filter("corrupt").select(*POSITION, "broker_ts", "reason", "value_text"),
                          sinks.quarantine, batch_id)
@@ -119,13 +124,12 @@ def handle_batch(model: PipelineModel | None, sinks: MonitorSinks):
                     F.current_timestamp().alias("time"), F.lit(sinks.source).alias("source"),
                     F.lit(sinks.stream).alias("run_id"), F.lit(batch_id).cast("long").alias("batch_id"), *METRICS)
                 non_empty = stamped.filter(F.col("total_flows") > 0)
-                alert = non_empty.filter(F.col("attack_count") >= 1).select(
-                    F.to_json(F.struct(F.lit(sinks.stream).alias("stream"), "batch_id", *METRICS)).alias("value"))
-                _write_batch(alert, sinks.alerts, batch_id, "text")
+                alert = alert_messages(non_empty.filter(F.col("attack_count") >= 1)).drop("batch_id")
+                publish_alerts(alert, f"{sinks.alerts}/batch_id={batch_id}", sinks.alert_topic)
                 _write_batch(non_empty, sinks.points, batch_id)
                 row = metrics.first()
                 seconds = time.time() - started
-                records = row["total_flows"]
+                records = read.get["records"]
                 progress = batch.sparkSession.createDataFrame(
                     [(sinks.stream, int(batch_id), records, row["benign_count"], row["attack_count"], seconds,
                       records / seconds if seconds > 0 else 0.0)],
@@ -146,8 +150,12 @@ def load_model(path: str) -> PipelineModel:
 
 
 def run_monitor(messages: DataFrame, sinks: MonitorSinks, model_path: str | None,
-                available_now: bool = True, processing_time: str | None = None):
-    """Start the monitor on a streaming DataFrame of topic messages; returns the StreamingQuery."""
+                available_now: bool = True, processing_time: str | None = None, schema: StructType = FLOW_STRUCT):
+    """Start the monitor on a streaming DataFrame of topic messages; returns the StreamingQuery.
+
+    Fails, naming the missing features, if the topic's declared ``schema`` lacks any that the model reads.
+    """
+    require_fields(schema)
     model = load_model(model_path) if model_path else None
     w = messages.writeStream.foreachBatch(handle_batch(model, sinks)).option("checkpointLocation", sinks.checkpoint)
     if available_now:
@@ -174,7 +182,8 @@ def progress(spark: SparkSession, sinks: MonitorSinks) -> DataFrame:
 
 
 def alerts(spark: SparkSession, sinks: MonitorSinks) -> DataFrame:
-    return spark.read.option("basePath", sinks.alerts).text(sinks.alerts + "/batch_id=*")
+    """Published alert messages: run_id, key, value, batch_id."""
+    return _read(spark, sinks.alerts)
 
 
 def windowed_metrics(archived: DataFrame, seconds: int = 60) -> DataFrame:

@@ -5,12 +5,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowscope.functions import floor_time
 from flowscope.operators.metrics import traffic_metrics
 from flowscope.plans import live, models, topics
 from flowscope.schema import FEATURES
-from flowscope.sources.messages import require_features
+from flowscope.sources.messages import FLOW_STRUCT
 from flowscope.streaming import monitor as mon
 from flowscope.streaming.alerts import render_alerts
 from flowscope.streaming.sources import slice_stream, stage_topic_slices
@@ -77,8 +78,11 @@ def test_replayed_batch_adds_nothing(spark, root, scratch_dir):
     assert positions.filter("count > 1").count() == 0
     per_batch = mon.points(spark, sinks).groupBy("batch_id").count()
     assert per_batch.filter("count > 1").count() == 0
-    alerts = spark.read.json(mon.alerts(spark, sinks).select("value").rdd.map(lambda r: r[0]))
-    assert alerts.groupBy("stream", "batch_id").count().filter("count > 1").count() == 0
+    alerts = mon.alerts(spark, sinks)
+    assert alerts.count() > 0 and alerts.groupBy("key").count().filter("count > 1").count() == 0
+    assert all(r.key == f"{sinks.stream}/{r.batch_id}" for r in alerts.collect())
+    # Every record read is logged, corrupt and repeated ones included.
+    assert mon.progress(spark, sinks).agg(F.sum("records")).first()[0] == messages.count()
 
 
 def test_monitor_stops_when_model_missing(spark, root, scratch_dir):
@@ -88,10 +92,24 @@ def test_monitor_stops_when_model_missing(spark, root, scratch_dir):
         mon.run_monitor(slice_stream(spark, root, messages.schema), sinks, os.path.join(scratch_dir, "absent"))
 
 
-def test_require_features_names_missing(spark):
-    df = spark.createDataFrame([(1.0, 2.0)], "flow_duration double, total_fwd_packets double")
-    with pytest.raises(ValueError, match="total_backward_packets"):
-        require_features(df, FEATURES)
+def test_incomplete_topic_schema_stops_the_jobs(spark, root, scratch_dir):
+    schema = StructType([f for f in FLOW_STRUCT if f.name not in ("Flow Duration", "SYN Flag Count")])
+    with pytest.raises(ValueError, match="2 feature.*Flow Duration, SYN Flag Count"):
+        topics.missing_feature_keys(spark, root, schema)
+    messages = spark.read.parquet(f"{root}/flow_messages.parquet")
+    with pytest.raises(ValueError, match="SYN Flag Count"):
+        mon.run_monitor(slice_stream(spark, root, messages.schema), mon.MonitorSinks(os.path.join(scratch_dir, "lacking")), None, schema=schema)
+
+
+def test_empty_batch_stores_no_point(spark, root, scratch_dir):
+    sinks = mon.MonitorSinks(os.path.join(scratch_dir, "empty"))
+    messages = spark.read.parquet(f"{root}/flow_messages.parquet")
+    handle = mon.handle_batch(models.load_compact_model(spark, root), sinks)
+    handle(messages.limit(0), 0)
+    handle(messages.limit(3).withColumn("value", F.lit("{").cast("binary")), 1)
+    log = {r.batch_id: (r.records, r.benign, r.attack) for r in mon.progress(spark, sinks).collect()}
+    assert log[0] == (0, 0, 0) and log[1] == (3, 0, 0)
+    assert mon.points(spark, sinks).count() == 0 and mon.alerts(spark, sinks).count() == 0
 
 
 def test_archive_stream_positions_once(spark, root):
