@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +32,46 @@ LAYOUT = {
 SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>"
 
 
-def library_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], UnitEncoder]:
-    """A maker, for use inside tasks, of encoders that run the ``tokenizers`` library on each new stretch of text."""
-    with open(tokenizer, "rb") as file:
-        name = publish(spark, "tokenizer", file.read())
+#: Stretches of text that the library encodes in one call, so that what it returns stays small.
+STRETCHES = 1024
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(path: str) -> UnitEncoder:
+    """The encoder of this worker process: it keeps what it has learned from one task to the next."""
+    from tokenizers import Tokenizer
 
-    def make() -> UnitEncoder:
-        from tokenizers import Tokenizer
+    tool = Tokenizer.from_file(path)
+    vocabulary = tool.get_vocab(with_added_tokens=True)
+    starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+    starts_with_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-        tool = Tokenizer.from_file(local_copy(name))
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tool.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-        def whole(parts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, np.int32).tobytes() for e in tool.encode_batch_fast(parts, add_special_tokens=False)]
+    def alone(parts: list[str]) -> list[bytes]:
+        return [ids_of(p).tobytes() for p in parts]
 
-        return UnitEncoder(whole)
+    def whole(parts: list[str]) -> list[bytes]:
+        if not all(p[:1] == " " for p in parts) or sum(p.count(" ") for p in parts) != len(parts):
+            return alone(parts)
+        # Stretches that each begin with their only space: encoded in a row, they are told apart by the tokens that begin with a space.
+        out = []
+        for own in (parts[at:at + STRETCHES] for at in range(0, len(parts), STRETCHES)):
+            ids = ids_of("".join(own))
+            cuts = (4 * np.flatnonzero(starts_with_space[ids])).tolist()
+            row = ids.tobytes()
+            out += [row[a:b] for a, b in zip(cuts, [*cuts[1:], len(row)])] if len(cuts) == len(own) and cuts[0] == 0 else alone(own)
+        return out
 
-    return make
+    return UnitEncoder(whole)
+
+
+def library_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], UnitEncoder]:
+    """A function, for use inside tasks, that gives an encoder which runs the ``tokenizers`` library on each new stretch of text."""
+    with open(tokenizer, "rb") as file:
+        name = publish(spark, "tokenizer", file.read())
+    return lambda: _worker_encoder(local_copy(name))
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:

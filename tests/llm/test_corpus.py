@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -147,6 +148,34 @@ def test_token_files_round_trip(spark, scratch_dir):
         at += len(want)
 
 
+def test_token_files_can_be_read_in_part(spark, tmp_path):
+    path = str(tmp_path / "tokens")
+    texts = [prose(k, 400) for k in range(400)]
+    token_files.write_token_files(spark.createDataFrame(rows(*texts), SCHEMA), TOKENIZER, path)
+    seen = 0
+    for file in tmp_path.glob("tokens/*.parquet"):
+        for k in range(pq.ParquetFile(file).metadata.num_row_groups):
+            group = pq.ParquetFile(file).metadata.row_group(k)
+            columns = {group.column(c).path_in_schema.split(".")[0]: group.column(c) for c in range(group.num_columns)}
+            assert group.total_byte_size <= 64 << 20 and all(c.has_offset_index and c.has_column_index for c in columns.values())
+            assert "RLE_DICTIONARY" in columns["token_ids"].encodings
+            assert {"DELTA_BINARY_PACKED"} <= set(columns["doc_id"].encodings) and "DELTA_BINARY_PACKED" in columns["start_in_part"].encodings
+            seen += group.num_rows
+    assert seen == len(texts)
+    library = Tokenizer.from_file(TOKENIZER)
+    one = token_files.read_token_files(spark, path).filter("doc_id = 123").first()
+    assert one.token_ids == [*library.encode(texts[123], add_special_tokens=False).ids, 0]
+
+
+def test_stretches_encoded_in_a_row_equal_the_library(spark):
+    library = Tokenizer.from_file(TOKENIZER)
+    rng = random.Random(8)
+    parts = [" ", "  ", "\n", " a", "b", "é", "<|endoftext|>", " 12", "\u00a0", "\t x", "'s", "😀", "word", "..."]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(3000)]
+    own = token_files._worker_encoder(TOKENIZER)
+    assert [x.tolist() for x in own.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_contamination_needs_question_and_answer(spark):
     items = [(k, f"{prose(100 + k, 25)} {prose(200 + k, 6)}") for k in range(30)] + [(77, None), (78, "")]
     half = items[4][1].split()
