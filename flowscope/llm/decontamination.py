@@ -41,9 +41,8 @@ class ItemIndex:
     ids: list[int]
     questions: list[np.ndarray]
     answers: list[np.ndarray]
-    wholes: list[np.ndarray]
-    #: Words in a run of each item's question and of the whole item: five, or all of a shorter one.
-    widths: list[tuple[int, int]]
+    #: Words in a run of each item's question: five, or all of a shorter one.
+    widths: list[int]
     terms: np.ndarray
     starts: np.ndarray
     items: np.ndarray
@@ -86,7 +85,7 @@ def build_index(items: list[tuple[int, str]], k: float = 1.2, b: float = 0.75) -
     np.maximum.at(group_most, (where, owner * GROUPS // max(1, len(items))), score.astype(np.float32))
     return ItemIndex(
         [i for i, _ in items], [distinct(shingles(word_hashes(q.encode()), 5)) for q, _ in parts], [distinct(word_hashes(a.encode())) for _, a in parts],
-        [distinct(shingles(w, 5)) for w in words], [(min(5, len(word_hashes(q.encode())) or 5), min(5, len(w))) for (q, _), w in zip(parts, words)], terms, starts, owner, score,
+        [min(5, len(word_hashes(q.encode())) or 5) for q, _ in parts], terms, starts, owner, score,
         group_most,
         np.searchsorted(where[group], np.arange(len(terms) + 1)), owner[group] // BLOCK, np.maximum.reduceat(score, group) if len(group) else score,
         int(lengths.max() * 1.25) + 1)
@@ -134,11 +133,8 @@ def matches(index: ItemIndex, words: np.ndarray, places: np.ndarray, threshold:
         a, b = np.searchsorted(half, (k, k + 2))
         for item, score in search(index, distinct(term[a:b]), threshold):
             passage = words[k * index.window:(k + 2) * index.window]
-            (question_width, whole_width), runs = index.widths[item], {5: shingles(passage, 5)}
-            for width in {question_width, whole_width} - {5}:
-                runs[width] = shingles(passage, width)
-            question, answer = _contained(index.questions[item], runs[question_width]), _contained(index.answers[item], passage)
-            if (question >= overlap and answer >= overlap) or _contained(index.wholes[item], runs[whole_width]) >= overlap:
+            question, answer = _contained(index.questions[item], shingles(passage, index.widths[item])), _contained(index.answers[item], passage)
+            if question >= overlap and answer >= overlap:
                 out[item] = max(out.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
     return out
 

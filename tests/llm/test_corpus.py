@@ -179,13 +179,46 @@ def test_stretches_encoded_in_a_row_equal_the_library(spark):
 def test_contamination_needs_question_and_answer(spark):
     items = [(k, f"{prose(100 + k, 25)} {prose(200 + k, 6)}") for k in range(30)] + [(77, None), (78, "")]
     half = items[4][1].split()
-    texts = [f"{prose(1, 300)} {items[2][1].upper()} {prose(2, 300)}", prose(3, 500), items[5][1], " ".join(half[:12]), *ODD]
+    texts = [f"{prose(1, 300)} {items[2][1].upper()} {prose(2, 300)}", prose(3, 500), items[5][1], " ".join(half[:12]), *ODD, prose(104, 25), prose(204, 6)]
     found = decontamination.find_contamination(spark.createDataFrame(rows(*texts), SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 2), (2, 5)}
     nothing = decontamination.find_contamination(spark.createDataFrame(rows(*texts), SCHEMA), spark.createDataFrame([], "item_id long, text string"))
     assert nothing.count() == 0
 
 
+def test_contamination_equals_comparing_every_passage(spark):
+    rng = random.Random(12)
+    items = [(k, f"{prose(300 + k, rng.choice([3, 8, 30, 90]))} {prose(400 + k, rng.choice([1, 4, 12]))}") for k in range(40)]
+    items += [(50, items[3][1]), (51, items[3][1]), (52, items[4][1].upper())]
+    texts = []
+    for k in range(120):
+        question, answer = items[rng.randrange(40)][1].split(". ")
+        shown = question.split()
+        for _ in range(rng.choice([0, 0, 1, 20])):
+            shown[rng.randrange(len(shown))] = "other"
+        kept = rng.choice([answer, answer, "", prose(900 + k, 3)])
+        texts.append(f"{prose(500 + k, rng.randrange(1, 400))} {' '.join(shown)}. {kept} {prose(700 + k, rng.randrange(1, 400))}")
+    size = int(max(len(t.split()) for _, t in items) * 1.25) + 1
+
+    def runs(words, width):
+        return {tuple(words[k:k + width]) for k in range(len(words) - width + 1)}
+
+    want = set()
+    for doc, text in enumerate(texts):
+        words = text.lower().split()
+        for item, t in items:
+            question, answer = ([*x.split()] for x in t.lower().split(". "))
+            question[-1] += "."
+            width = min(5, len(question))
+            for at in range(0, len(words), size):
+                passage = words[at:at + 2 * size]
+                own, said = runs(question, width), set(answer)
+                if len(own & runs(passage, width)) >= 0.8 * len(own) and len(said & set(passage)) >= 0.8 * len(said):
+                    want.add((doc, item))
+    found = decontamination.find_contamination(spark.createDataFrame(rows(*texts), SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and 20 < len(want)
+
+
 def test_short_items_are_found_in_longer_documents(spark):
     items = [(1, "quartz violin harbour"), (2, "Who sang? Nobody knew. Orpheus"), (3, prose(7, 20))]
     texts = [f"{prose(1, 40)} quartz violin harbour {prose(2, 40)}", f"{prose(3, 40)} harbour quartz {prose(4, 40)} violin", f"{prose(5, 40)} who sang? nobody knew. orpheus {prose(6, 9)}"]
