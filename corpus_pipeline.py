@@ -3,6 +3,10 @@
 ``STAGES`` lists (name, function).  A function takes (spark, documents, folder of
 tables) and returns the documents that stay, with the same columns; the last stage
 adds their token ids.  :func:`run` applies all stages to the landed documents.
+
+Documents are given as stored tables.  Each row stands for itself: rows may lack an id or
+share one, and of equal rows one stays.  A NULL text counts as empty.  Without documents,
+labels or test items the stages run all the same and drop nothing for want of them.
 """
 
 from __future__ import annotations
@@ -22,19 +26,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.keep_good_documents(docs, model)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document of smallest id of each group of near duplicates (five-word shingles, similarity 0.8 or more).
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, in a column of the returned name.
 
-    Documents without an id are kept.
+    A stored table is read in the same order each time, so the numbers stay the same.
     """
-    copies = near_duplicates.near_duplicate_groups(docs).filter("not kept and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
+def without(docs: DataFrame, found) -> DataFrame:
+    """The documents but those that ``found`` names, given rows of ``doc_id`` (the row's number) and ``text``."""
+    rows, name = numbered(docs)
+    dropped = found(rows.select(F.col(name).alias("doc_id"), "text")).select(F.col("doc_id").alias(name))
+    return rows.join(dropped, name, "left_anti").select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps one document of each group of near duplicates (five-word shingles, similarity 0.8 or more)."""
+    return without(docs, lambda rows: near_duplicates.near_duplicate_groups(rows).filter("not kept"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a test item."""
-    leaked = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, lambda rows: decontamination.find_contamination(rows, read_table(spark, folder, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
