@@ -34,10 +34,23 @@ SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, token_ids ar
 
 #: Stretches of text that the library encodes in one call, so that what it returns stays small.
 STRETCHES = 1024
+#: Bytes that a worker process may use for stretches it has encoded, with some 200 for the objects of each.
+MOST_BYTES, OBJECTS = 250 << 20, 200
+
+
+class WorkerEncoder(UnitEncoder):
+    """Forgets what it has learned when that takes too much memory, however long the stretches are."""
+
+    held = 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.held > MOST_BYTES:
+            self.known, self.held = {}, 0
+        return super().encode(texts)
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(path: str) -> UnitEncoder:
+def _worker_encoder(path: str) -> WorkerEncoder:
     """The encoder of this worker process: it keeps what it has learned from one task to the next."""
     from tokenizers import Tokenizer
 
@@ -61,10 +74,12 @@ def _worker_encoder(path: str) -> UnitEncoder:
             ids = ids_of("".join(own))
             cuts = (4 * np.flatnonzero(starts_with_space[ids])).tolist()
             row = ids.tobytes()
+            encoder.held += sum(map(len, own)) + len(row) + OBJECTS * len(own)
             out += [row[a:b] for a, b in zip(cuts, [*cuts[1:], len(row)])] if len(cuts) == len(own) and cuts[0] == 0 else alone(own)
         return out
 
-    return UnitEncoder(whole)
+    encoder = WorkerEncoder(whole, limit=MOST_BYTES // OBJECTS)
+    return encoder
 
 
 def library_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], UnitEncoder]:
