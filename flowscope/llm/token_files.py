@@ -11,6 +11,7 @@ only.  Rows without an id come first.  Repeated rows are written each.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable
 from functools import lru_cache
@@ -54,24 +55,26 @@ def _worker_encoder(path: str) -> WorkerEncoder:
     """The encoder of this worker process: it keeps what it has learned from one task to the next."""
     from tokenizers import Tokenizer
 
+    # Spark keeps the cores busy with tasks; threads of the library would only add to that.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tool = Tokenizer.from_file(path)
     vocabulary = tool.get_vocab(with_added_tokens=True)
     starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
     starts_with_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tool.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+    def ids_of(parts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in tool.encode_batch_fast(parts, add_special_tokens=False)]
 
     def alone(parts: list[str]) -> list[bytes]:
-        return [ids_of(p).tobytes() for p in parts]
+        return [ids.tobytes() for at in range(0, len(parts), STRETCHES) for ids in ids_of(parts[at:at + STRETCHES])]
 
     def whole(parts: list[str]) -> list[bytes]:
-        if not all(p[:1] == " " for p in parts) or sum(p.count(" ") for p in parts) != len(parts):
+        if not all(p[:1] == " " for p in parts) or "".join(parts).count(" ") != len(parts):
             return alone(parts)
         # Stretches that each begin with their only space: encoded in a row, they are told apart by the tokens that begin with a space.
         out = []
         for own in (parts[at:at + STRETCHES] for at in range(0, len(parts), STRETCHES)):
-            ids = ids_of("".join(own))
+            ids = ids_of(["".join(own)])[0]
             cuts = (4 * np.flatnonzero(starts_with_space[ids])).tolist()
             row = ids.tobytes()
             encoder.held += sum(map(len, own)) + len(row) + OBJECTS * len(own)
