@@ -18,13 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm.bpe import UnitEncoder, id_lists
 from flowscope.llm.staging import local_copy, publish
-from flowscope.llm.words import texts
 
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0", "parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10),
@@ -39,15 +38,61 @@ STRETCHES = 1024
 MOST_BYTES, OBJECTS = 250 << 20, 200
 
 
-class WorkerEncoder(UnitEncoder):
-    """Forgets what it has learned when that takes too much memory, however long the stretches are."""
+class WorkerEncoder:
+    """Encodes texts by their stretches between single spaces, which repeat far more than texts do.
 
-    held = 0
+    Arrow cuts a batch and numbers its different stretches; only these are looked up among
+    those already encoded, and their ids are then copied to every place where they stand.
+    A cut before a space between two other characters is always a border of tokens.
+    Texts with other white space next to a space are encoded whole.
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    ``encode_whole`` encodes a list of any texts, to 32-bit numbers as bytes.  What has been
+    learned is forgotten when it takes too much memory, however long the stretches are.
+    """
+
+    def __init__(self, encode_whole: Callable[[list[str]], list[bytes]]):
+        self.encode_whole = encode_whole
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _look_up(self, stretches: list[str]) -> list[bytes | None]:
+        """Ids of each stretch with the space before it; None where white space stands next to that space."""
         if self.held > MOST_BYTES:
             self.known, self.held = {}, 0
-        return super().encode(texts)
+        found = list(map(self.known.get, stretches))
+        new = [k for k, ids in enumerate(found) if ids is None and (s := stretches[k]) and not s[0].isspace() and not s[-1].isspace()]
+        for k, ids in zip(new, self.encode_whole([" " + stretches[k] for k in new])):
+            found[k] = self.known[stretches[k]] = ids
+            self.held += len(stretches[k]) + len(ids) + OBJECTS
+        return found
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.  NULL counts as empty text."""
+        column = pc.fill_null(column, "")
+        cut = pc.split_pattern(column, " ")
+        sizes, stretches = pc.list_value_length(cut).to_numpy(), cut.flatten()
+        owner, first = np.repeat(np.arange(len(column)), sizes), np.cumsum(sizes) - sizes
+        later = np.ones(len(stretches), bool)
+        later[first] = False
+        numbered = stretches.filter(pa.array(later)).dictionary_encode()
+        found = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        # Each text begins with an entry of its own: its first stretch, or all of it.
+        entry = np.empty(len(stretches), np.int64)
+        entry[later] = numbered.indices.to_numpy()
+        entry[first] = len(found) + np.arange(len(column))
+        heads = stretches.take(pa.array(first)).to_pylist()
+        whole = np.array([n > 1 and h[-1:].isspace() for h, n in zip(heads, sizes.tolist())], bool)
+        whole[owner[later][np.array([ids is None for ids in found], bool)[entry[later]]]] = True
+        for k in np.flatnonzero(whole).tolist():
+            heads[k] = column[k].as_py()
+        known = [ids or b"" for ids in found] + self.encode_whole(heads)
+
+        lengths = np.array([len(ids) for ids in known], np.int64) // 4
+        begins, copied = (np.cumsum(lengths) - lengths)[entry], lengths[entry]
+        copied[later & whole[owner]] = 0
+        places = np.repeat(begins - np.cumsum(copied) + copied, copied) + np.arange(copied.sum())
+        return np.frombuffer(b"".join(known), np.int32)[places], np.bincount(owner, copied, len(column)).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -77,15 +122,13 @@ def _worker_encoder(path: str) -> WorkerEncoder:
             ids = ids_of(["".join(own)])[0]
             cuts = (4 * np.flatnonzero(starts_with_space[ids])).tolist()
             row = ids.tobytes()
-            encoder.held += sum(map(len, own)) + len(row) + OBJECTS * len(own)
             out += [row[a:b] for a, b in zip(cuts, [*cuts[1:], len(row)])] if len(cuts) == len(own) and cuts[0] == 0 else alone(own)
         return out
 
-    encoder = WorkerEncoder(whole, limit=MOST_BYTES // OBJECTS)
-    return encoder
+    return WorkerEncoder(whole)
 
 
-def library_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], UnitEncoder]:
+def library_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], WorkerEncoder]:
     """A function, for use inside tasks, that gives an encoder which runs the ``tokenizers`` library on each new stretch of text."""
     with open(tokenizer, "rb") as file:
         name = publish(spark, "tokenizer", file.read())
@@ -100,10 +143,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         own, part, at = make(), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
-                ids = [np.append(x, np.int32(end_id)) for x in own.encode(texts(rows.column("text")))]
-                sizes = np.array([len(x) for x in ids], np.int64)
+                ids, sizes = own.encode(rows.column("text"))
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+                ends = np.cumsum(sizes)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes), id_lists(ids)],
+                    [rows.column("doc_id"), pa.array(np.full(len(sizes), part, np.int32)), pa.array(at + ends - sizes), pa.array(sizes), lists],
                     ["doc_id", "part", "start_in_part", "n_tokens", "token_ids"])
                 at += int(sizes.sum())
 

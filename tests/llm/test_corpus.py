@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -173,7 +174,9 @@ def test_stretches_encoded_in_a_row_equal_the_library(spark):
     parts = [" ", "  ", "\n", " a", "b", "é", "<|endoftext|>", " 12", "\u00a0", "\t x", "'s", "😀", "word", "..."]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(3000)]
     own = token_files._worker_encoder(TOKENIZER)
-    assert [x.tolist() for x in own.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for some in (texts, texts[:1], [], ["", None], ["x" * 9000 + " a", None, "a  b"]):
+        ids, sizes = own.encode(pa.array(some, pa.string()))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes))[:-1]] == [library.encode(t or "", add_special_tokens=False).ids for t in some]
 
 
 def test_contamination_needs_question_and_answer(spark):
