@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions import feature_array, normalized_label
-from flowscope.operators import evaluation, forests, sampling, scaling
+from flowscope.operators import correlation, evaluation, forests, sampling, scaling
 from flowscope.operators.cleaning import prepared_flows
 from flowscope.operators.neighbours import nearest_neighbours
 from flowscope.operators.smote import class_counts, smote
+from flowscope.plans.common import PREPARED_SQL, sql_array
+from flowscope.schema import FEATURES
 from flowscope.sources.tables import data_key, exists, fresh_path, read_table, work_path
 
 TRAIN_FRACTION = 0.1
@@ -139,6 +141,23 @@ def feature_scale_statistics(spark: SparkSession, root: str) -> DataFrame:
     return scaling.feature_statistics(prepared(spark, root))
 
 
+def redundant_features(spark: SparkSession, root: str, min_correlation: float = 0.95) -> DataFrame:
+    """Pairs of features that order the prepared flows nearly alike, or nearly in reverse: candidates to leave out."""
+    pairs = correlation.rank_correlations(prepared(spark, root), "flow_id").filter(F.abs("correlation") >= min_correlation)
+    names = F.array(*map(F.lit, FEATURES))
+    return pairs.select(F.get(names, F.col("one")).alias("feature_a"), F.get(names, F.col("two")).alias("feature_b"), "correlation")
+
+
+REDUNDANT_FEATURES_SQL = f"""
+WITH cells AS (SELECT flow_id, unnest(range({len(FEATURES)})) AS i, unnest({sql_array("{c} + 0.0")}) AS x FROM ({PREPARED_SQL})),
+r AS (SELECT flow_id, i, rank() OVER (PARTITION BY i ORDER BY x) + (count(*) OVER (PARTITION BY i, x) - 1) / 2 AS r FROM cells),
+varied AS (SELECT * FROM r WHERE i IN (SELECT i FROM r GROUP BY i HAVING min(r) < max(r))),
+pairs AS (SELECT a.i AS one, b.i AS two, corr(a.r, b.r) AS correlation
+          FROM varied a JOIN varied b ON a.flow_id = b.flow_id AND a.i < b.i GROUP BY a.i, b.i)
+SELECT {list(FEATURES)}[one + 1] AS feature_a, {list(FEATURES)}[two + 1] AS feature_b, correlation FROM pairs WHERE abs(correlation) >= 0.95
+"""
+
+
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """Each P row divided by the per-feature sample deviation, without centring."""
     p = prepared(spark, root)
