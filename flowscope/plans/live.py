@@ -23,8 +23,8 @@ SLICES = 6
 FEWEST_FILES, MOST_FILES = 2, 64
 
 
-def _run(spark: SparkSession, root: str, sinks: mon.MonitorSinks, model_path: str | None,
-         stops: tuple[int, ...] = ()) -> None:
+def replay_through_monitor(spark: SparkSession, root: str, sinks: mon.MonitorSinks, model_path: str | None,
+                           stops: tuple[int, ...] = ()) -> None:
     """Replay the landed flow topic through the monitor, stopping and restarting after each slice in ``stops``."""
     messages = read_table(spark, root, "flow_messages")
     topic = sinks.root + "/topic"
@@ -43,7 +43,7 @@ def _run(spark: SparkSession, root: str, sinks: mon.MonitorSinks, model_path: st
 def _monitored(spark: SparkSession, root: str, stops: tuple[int, ...] = ()) -> mon.MonitorSinks:
     load_compact_model(spark, root)
     sinks = mon.MonitorSinks(fresh_path(spark, "monitor"))
-    _run(spark, root, sinks, compact_model_path(spark, root), stops)
+    replay_through_monitor(spark, root, sinks, compact_model_path(spark, root), stops)
     return sinks
 
 
@@ -65,7 +65,7 @@ def resume_flow_monitor(spark: SparkSession, root: str, stops: tuple[int, ...] =
 def archive_flow_stream(spark: SparkSession, root: str, stops: tuple[int, ...] = (3,)) -> DataFrame:
     """Decoded, zero-filled flows archived by a stream that is stopped and restarted once."""
     sinks = mon.MonitorSinks(fresh_path(spark, "archive"))
-    _run(spark, root, sinks, None, stops)
+    replay_through_monitor(spark, root, sinks, None, stops)
     return mon.archive(spark, sinks).select("kafka_partition", "kafka_offset", "broker_ts", "features")
 
 

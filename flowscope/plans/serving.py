@@ -1,9 +1,4 @@
-"""Model versions for serving: each published model stays, and one step makes the newest the served one.
-
-A published model is saved in a folder of its own.  Then a small file named by the next number
-appears in ``served``; the file of the highest number names the served model.  It is renamed
-into place, so a reader sees either the model before or the new one, whenever a job fails.
-"""
+"""Model versions for serving: each published model stays, and one step makes the newest the served one."""
 
 from __future__ import annotations
 
@@ -12,7 +7,8 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from flowscope.sources.tables import data_key, stored_file, work_path
+from flowscope.sources.tables import data_key, work_path
+from flowscope.sources.versions import current_version, publish_version
 
 
 def serving_folder(spark: SparkSession, root: str) -> str:
@@ -20,29 +16,14 @@ def serving_folder(spark: SparkSession, root: str) -> str:
     return work_path(spark, "models", data_key(spark, root, "flow_records"), "serving")
 
 
-def _pointers(spark: SparkSession, folder: str) -> list[str]:
-    files, place = stored_file(spark, folder + "/served")
-    if not files.exists(place):
-        return []
-    return sorted(s.getPath().getName() for s in files.listStatus(place) if s.getPath().getName().isdigit())
-
-
 def publish_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
     """Saves ``model`` as a new version and makes it the served one; returns its path."""
     path = f"{folder}/{uuid.uuid4().hex}"
     model.write().save(path)
-    files, draft = stored_file(spark, f"{folder}/served/draft-{uuid.uuid4().hex}")
-    out = files.create(draft)
-    out.write(bytearray(path.encode()))
-    out.close()
-    while True:
-        last = int((_pointers(spark, folder) or ["0"])[-1])
-        # Another job may have taken the number meanwhile.
-        if files.rename(draft, stored_file(spark, f"{folder}/served/{last + 1:012d}")[1]):
-            return path
+    publish_version(spark, folder, path)
+    return path
 
 
 def served_model_path(spark: SparkSession, folder: str) -> str | None:
     """Path of the served model; None before the first one is published."""
-    known = _pointers(spark, folder)
-    return spark.read.text(f"{folder}/served/{known[-1]}").first().value if known else None
+    return current_version(spark, folder)
