@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from flowscope.operators import evaluation, sampling
+from flowscope.operators import evaluation, forests, sampling
 from flowscope.operators.smote import smote
 from flowscope.plans import flows, models
 from tests.conftest import data_root
@@ -226,6 +228,17 @@ def test_smote_small_minorities(spark):
     assert balanced.filter("synthetic").count() == 0
 
 
+def test_training_order_keeps_all_rows_and_puts_like_ones_together(spark):
+    # made-up rows: eight kinds of flows in mixed order, with repeats
+    kinds = np.random.default_rng(4).integers(0, 8, 4000)
+    rows = [(Vectors.dense([float(k), float(i % 3)]), float(k % 2)) for i, k in enumerate(kinds)]
+    table = spark.createDataFrame(rows, ["vec", "label"])
+    ordered = forests.in_tree_order(table).withColumn("part", F.spark_partition_id()).collect()
+    assert Counter((tuple(r.vec), r.label) for r in ordered) == Counter((tuple(v), y) for v, y in rows)
+    changes = sum(a.part == b.part and a.vec[0] != b.vec[0] for a, b in zip(ordered, ordered[1:]))
+    assert changes <= 7 * len({r.part for r in ordered})
+
+
 def test_balanced_forest_report_is_consistent(spark, root):
     row = models.train_balanced_forest(spark, root).first()
     split = flows.stratified_split(spark, root)
