@@ -1,4 +1,5 @@
 import math
+import threading
 from collections import Counter
 
 import numpy as np
@@ -256,3 +257,20 @@ def test_compare_forests_share_test_rows(spark, root):
     assert rows["compact"].n_test == rows["balanced"].n_test
     for r in rows.values():
         assert all(0.0 <= v <= 1.0 for v in (r.accuracy, r.weighted_f1, r.attack_f1))
+
+
+def test_folds_are_trained_at_the_same_time(spark, root, monkeypatch):
+    together = threading.Barrier(2)
+    waiting = iter([True] * 2 + [False] * 3)
+
+    def fit(train):
+        if next(waiting):
+            together.wait(timeout=60)
+        return None, None, 0.0
+
+    monkeypatch.setattr(models, "_balanced_fit", fit)
+    monkeypatch.setattr(models, "_balanced_scores", lambda stats, model, test: test.withColumn("prediction", F.col("target")))
+    rows = models.cross_validate_forest(spark, root).collect()
+    assert [r.fold for r in rows] == list(range(5))
+    assert sum(r.n_rows for r in rows) == models.prepared(spark, root).count()
+    assert all((r.attack_f1, r.mean_f1, r.std_f1) == (1.0, 1.0, 0.0) for r in rows)
