@@ -22,7 +22,7 @@ from flowscope.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects; it learns from all labels of the given documents."""
-    model = quality.fit_ranking(*quality.training_features(docs, read_table(spark, folder, "labels"), F.lit(True)))
+    model = quality.learn_ranking(quality.training_features(docs, read_table(spark, folder, "labels"), F.lit(True)))
     return quality.keep_good_documents(docs, model)
 
 

@@ -111,7 +111,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is, learned from two thirds of the labels."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
-    model = quality.fit_ranking(*quality.training_features(documents, read_table(spark, folder, "labels"), ~held_out))
+    model = quality.learn_ranking(quality.training_features(documents, read_table(spark, folder, "labels"), ~held_out))
     return _judged(quality.score_quality(documents, model), held_out)
 
 

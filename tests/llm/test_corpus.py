@@ -305,6 +305,22 @@ def test_quality_ranks_junk_below_prose():
     assert (quality.fit_ranking(quality.text_features(good), np.ones(60, bool)).scores(quality.text_features(good)) == 0.5).all()
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # made-up features, of which the first tells good from bad
+    rng = np.random.default_rng(8)
+    features, good = rng.random((9000, len(quality.FEATURES))), rng.random(9000) < 0.6
+    features[:, 0] = np.clip(0.4 + 0.2 * good + rng.normal(0, 0.15, 9000), 0, 1)
+    table = spark.createDataFrame([(bool(g), x) for g, x in zip(good, features.tolist())], "good boolean, features array<double>")
+    found, want = quality.learn_ranking(table.repartition(5)), quality.fit_ranking(features, good)
+    assert np.allclose(found.weights, want.weights, rtol=1e-6, atol=1e-8)
+    assert np.allclose([found.threshold, found.spread], [want.threshold, want.spread], rtol=1e-6)
+    # The slope of the loss over all pairs, each by itself, vanishes at these weights.
+    x, y = features[good], features[~good]
+    lost = 1 / (1 + np.exp((x @ found.weights)[:, None] - y @ found.weights))
+    slope = (lost.sum(1) @ x - lost.sum(0) @ y) / lost.size - 1e-3 * found.weights
+    assert np.abs(slope).max() < 1e-4
+
+
 def test_line_frequency_measures_and_boilerplate(spark):
     shared = "this notice stands in very many documents of the same site and is long enough to matter here"
     texts = [f"{shared}\n{prose(k, 4)}" for k in range(60)] + [prose(500 + k, 40) for k in range(5)] + ["a b c d e f g h " * 5, *ODD]
