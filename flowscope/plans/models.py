@@ -44,6 +44,15 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def staged_flows(spark: SparkSession, root: str) -> DataFrame:
+    """P from storage, for jobs that read it several times: repeated flows are removed, and so all rows shuffled, only once.
+
+    One column for each feature takes far less room than arrays do.
+    """
+    flows = stage_table(prepared_flows(read_table(spark, root, "flow_records")), fresh_path(spark, "flows"))
+    return flows.select("flow_id", feature_array().alias("features"), "target")
+
+
 def prepare_training_table(spark: SparkSession, root: str, fraction: float = TRAIN_FRACTION,
                            seed: int = SEED, out: str | None = None) -> DataFrame:
     """The compact model's training table: a seeded 10% sample of P, staged to storage."""
@@ -171,7 +180,7 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 def standardized_table(spark: SparkSession, root: str) -> DataFrame:
     """P standardized with its own mean and population deviation: flow_id, features, target."""
-    p = prepared(spark, root)
+    p = staged_flows(spark, root)
     stats = scaling.fit_statistics(p)
     return p.select("flow_id", scaling.standardized(stats).alias("features"), "target")
 

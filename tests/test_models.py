@@ -158,6 +158,11 @@ def test_scalers_match_numpy(spark, root, prepared_rows):
         assert np.allclose(std[fid], want_z, rtol=1e-6, atol=1e-7)
 
 
+def test_standardized_flows_are_deduplicated_once(spark, root):
+    # What reads them several times must not shuffle all flows each time.
+    assert "Exchange" not in models.standardized_table(spark, root)._jdf.queryExecution().toString()
+
+
 @pytest.fixture(scope="module")
 def minority(spark, root):
     s = models.standardized_table(spark, root)
