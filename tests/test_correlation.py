@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flowscope.operators import correlation
 from flowscope.operators.correlation import rank_correlations
 from flowscope.plans import models
 from tests.conftest import data_root
@@ -34,3 +35,23 @@ def test_correlations_equal_a_plain_version(spark):
 def test_too_few_rows_have_no_correlations(spark, n):
     rows = spark.createDataFrame([(k, [1.0, 2.0]) for k in range(n)], "id long, features array<double>")
     assert rank_correlations(rows, "id").collect() == []
+
+
+def test_many_ranges_give_the_same_correlations(spark, monkeypatch):
+    # made-up columns: all different values, and few different ones
+    monkeypatch.setattr(correlation, "RANGE", 60)
+    x = np.random.default_rng(5).normal(size=(2000, 3))
+    x[:, 1], x[:, 2] = np.round(x[:, 0] * 2), x[:, 0] + x[:, 2]
+    rows = spark.createDataFrame([(k, r) for k, r in enumerate(x.tolist())], "id long, features array<double>")
+    want = pd.DataFrame(x).rank().corr()
+    found = rank_correlations(rows.repartition(5), "id").collect()
+    assert len(found) == 3
+    assert all(r.correlation == pytest.approx(want.loc[r.one, r.two], abs=1e-10) for r in found)
+
+
+def test_a_block_sends_each_value_once(spark):
+    # made-up rows with three different values of one feature and one of the other
+    rows = spark.createDataFrame([([float(k % 3), 1.0],) for k in range(5000)], "features array<double>").coalesce(1)
+    blocks = rows.mapInArrow(correlation._columns, correlation.COLUMNS).collect()
+    assert {(r.position, tuple(r["values"])) for r in blocks} == {(0, (0.0, 1.0, 2.0)), (1, (1.0,))}
+    assert sum(sum(r.counts) for r in blocks) == 2 * 5000
